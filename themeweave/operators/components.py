@@ -63,11 +63,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .distinct()
         )
         # Small star: each node and its smaller neighbours link to the smallest of them.
-        top = large.groupBy("grp", F.col("v").alias("hi")).agg(F.min("u").alias("m"))
-        small_leaves = large.join(top, (large.grp == top.grp) & (large.v == top.hi)).select(
-            large.grp, F.least(large.u, top.m).alias("u"), F.greatest(large.u, top.m).alias("v")
+        top = large.groupBy("grp", "v").agg(F.min("u").alias("m"))
+        small_leaves = large.join(top, ["grp", "v"]).select(
+            "grp", F.least("u", "m").alias("u"), F.greatest("u", "m").alias("v")
         )
-        small_hubs = top.select("grp", F.col("m").alias("u"), F.col("hi").alias("v"))
+        small_hubs = top.select("grp", F.col("m").alias("u"), "v")
         current = (
             small_leaves.unionByName(small_hubs)
             .where(F.col("u") != F.col("v"))

@@ -153,3 +153,30 @@ def neighbor_pairs(
         .select("grp", F.col(f"x.{key}").alias("src"), F.col(f"y.{key}").alias("dst"), F.lit(0.0).alias("distance"))
     )
     return between.unionByName(within)
+
+
+def neighbor_counts(rows: DataFrame, key: str, eps: float, dims: int, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``grp, <key>, neighbors``: how many other rows lie within ``eps`` of each row.
+
+    Copies of a non-zero point count each other; a zero scaled vector has none.
+    """
+    points, members = collapse_copies(rows, key)
+    stats = scaling_stats(points, dims).checkpoint()
+    facts = neighbor_facts(points, stats, eps, dims, {"deg", "zero"}, block_size).checkpoint()
+    degree = facts.where(F.col("kind") == "deg").groupBy("grp", F.col("a").alias("pid")).agg(
+        F.sum("value").alias("deg")
+    )
+    zero = facts.where(F.col("kind") == "zero").select("grp", F.col("a").alias("pid"), F.lit(True).alias("zero"))
+    per_point = (
+        points.join(degree, ["grp", "pid"], "left")
+        .join(zero, ["grp", "pid"], "left")
+        .select(
+            "grp",
+            "pid",
+            (
+                F.coalesce("deg", F.lit(0.0))
+                + F.when(F.col("zero").isNull(), F.col("w") - 1).otherwise(F.lit(0))
+            ).cast("bigint").alias("neighbors"),
+        )
+    )
+    return members.join(per_point, ["grp", "pid"]).select("grp", key, "neighbors")

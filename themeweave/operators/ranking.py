@@ -42,3 +42,39 @@ def number_within(
         *df.columns,
         (F.col("_offset") + F.col("_local") - 1 + F.lit(start)).cast("bigint").alias(out),
     )
+
+
+def running_total_within(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    value: str,
+    out: str,
+    how: str = "sum",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = running ``sum`` or ``max`` of ``value`` over the rows of each group
+    up to and including the row, by ``order`` (unique per group).
+
+    Like ``number_within``, a large group is range-partitioned over many tasks and each
+    partition starts from the total of the partitions before it.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    agg = F.sum if how == "sum" else F.max
+    tagged = (
+        df.repartitionByRange(n, *[F.col(k) for k in group + order])
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    upto = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_local", agg(value).over(upto))
+    per_part = tagged.groupBy("_part", *group).agg(agg(value).alias("_part_total"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select("_part", *group, agg("_part_total").over(before).alias("_carry"))
+    joined = local.join(carried, ["_part", *group])
+    if how == "sum":
+        total = F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_local")
+    else:
+        total = F.greatest(F.col("_carry"), F.col("_local"))
+    return joined.select(*df.columns, total.alias(out))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,25 +45,28 @@ def build_session(
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, failing clearly when the cluster names none."""
+    """The checkpoint folder; when the cluster names none, a folder inside the SQL
+    warehouse, which is shared storage wherever tables are written."""
     folder = checkpoint_dir(spark)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs cut their lineage with "
-            "reliable checkpoints and need a shared folder for them"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = warehouse.rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the checkpoint folder for a job's intermediate table."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
     """Point ``spark.checkpoint.dir`` at ``folder`` only when the session has none."""
     current = checkpoint_dir(spark)
