@@ -31,7 +31,9 @@ _READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    # The parser reports an unquoted empty field as null by itself; a null marker that
+    # never occurs keeps a quoted empty field as empty text.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
