@@ -79,15 +79,15 @@ def dbscan_points(
     )
 
     if min_samples <= 2:
-        links = facts.where(F.col("kind") == "link")
+        linked = facts
         borders = None
     else:
-        second = neighbor_facts(flagged, stats, eps, dims, {"link", "border"}, block_size).checkpoint()
-        links = second.where(F.col("kind") == "link")
-        borders = second.where(F.col("kind") == "border")
+        linked = neighbor_facts(flagged, stats, eps, dims, {"link", "border"}, block_size).checkpoint()
+        borders = linked.where(F.col("kind") == "border")
 
-    edges = links.select("grp", F.col("a").alias("u"), F.col("b").alias("v"))
-    components = connected_components(edges)
+    edges = linked.where(F.col("kind") == "link").select("grp", F.col("a").alias("u"), F.col("b").alias("v"))
+    stars = linked.where(F.col("kind") == "star").select("grp", F.col("a").alias("node"), F.col("b").alias("root"))
+    components = connected_components(edges).unionByName(stars)
     cores = flagged.where("core").select("grp", "pid")
     rooted = cores.join(
         components.select("grp", F.col("node").alias("pid"), "root"), ["grp", "pid"], "left"

@@ -10,7 +10,6 @@ attribute columns, so the survey is scanned once however many requests there are
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +20,6 @@ from themeweave.sources.survey import SURVEY_COLUMNS
 
 Clause = tuple[str, list]
 
-# Key of the empty clause list, the one spec that keeps every row.
-EMPTY_SPEC_ID = hashlib.sha256(b"[]").hexdigest()
 
 
 def clause_predicate(column: str, values) -> Column:
@@ -71,25 +68,29 @@ def parse_request_filters(requests: DataFrame, columns: list[str] | None = None)
     )
 
 
-def spec_key(filters: Column) -> Column:
-    """A key shared by requests with equal clause lists, so each list is sliced once."""
-    return F.sha2(F.to_json(filters), 256)
-
-
 def request_specs(parsed: DataFrame) -> DataFrame:
-    """``(request_id, spec_id, filters)`` for the requests whose filters are valid."""
-    return parsed.where(F.col("filter_status") == "ok").select(
-        "request_id", spec_key(F.col("filters")).alias("spec_id"), "filters"
+    """``request_id, spec_id, filters`` for the requests whose filters are valid.
+
+    Requests with equal clause lists share one ``spec_id`` (a compact number), so each
+    distinct list is sliced and clustered once.
+    """
+    valid = parsed.where(F.col("filter_status") == "ok").select(
+        "request_id", "filters", F.to_json("filters").alias("spec_text")
     )
+    distinct = valid.groupBy("spec_text").agg(F.first("filters").alias("filters"))
+    numbered = distinct.select("spec_text", F.monotonically_increasing_id().alias("spec_id")).checkpoint()
+    return valid.join(numbered, "spec_text").select("request_id", "spec_id", "filters")
 
 
 def slice_specs(survey: DataFrame, specs: DataFrame, key: str = "row_id") -> DataFrame:
     """``(spec_id, row_id)`` for every distinct spec and every survey row matching it.
 
     Clause values are exploded to ``(spec_id, clause_no, column, value)`` and equi-joined
-    to the survey unpivoted over just the columns that clauses name; a row matches a
-    spec when it matches all of the spec's clauses. The spec side is small and is
-    broadcast by adaptive execution when its measured size allows.
+    to the survey unpivoted over just the columns that clauses name. Values are unique
+    within a clause and a row has one value per column, so a row hits a clause at most
+    once and matches the spec when its hit count equals the clause count (one partial
+    aggregate). The clause side is small and is broadcast by adaptive execution when
+    its measured size allows.
     """
     distinct = specs.select("spec_id", "filters").dropDuplicates(["spec_id"])
     sized = distinct.select("spec_id", F.size("filters").alias("n_clauses"), "filters")
@@ -99,7 +100,7 @@ def slice_specs(survey: DataFrame, specs: DataFrame, key: str = "row_id") -> Dat
         "n_clauses",
         "clause_no",
         F.col("clause.column").alias("column"),
-        F.explode("clause.values").alias("value"),
+        F.explode(F.array_distinct("clause.values")).alias("value"),
     ).where(F.col("value").isNotNull())
 
     # Clause columns are checked against the survey's column names, so this list is
@@ -114,19 +115,18 @@ def slice_specs(survey: DataFrame, specs: DataFrame, key: str = "row_id") -> Dat
                 F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in used])
             ).alias("cell"),
         ).select(key, "cell.column", "cell.value").where(F.col("value").isNotNull())
-        hits = cells.join(values, ["column", "value"]).select("spec_id", "n_clauses", "clause_no", key).distinct()
+        hits = cells.join(values, ["column", "value"])
         matched = (
-            hits.groupBy("spec_id", key)
-            .agg(F.count(F.lit(1)).alias("hits"), F.first("n_clauses").alias("n_clauses"))
+            hits.groupBy("spec_id", "n_clauses", key)
+            .agg(F.count(F.lit(1)).alias("hits"))
             .where(F.col("hits") == F.col("n_clauses"))
             .select("spec_id", key)
         )
         parts.append(matched)
-    # Every spec without clauses is the same empty list and so has one fixed id; the
-    # broadcast side holds at most that one row.
-    empty = sized.where(F.col("n_clauses") == 0).select("spec_id")
-    unfiltered = survey.select(key, F.lit(EMPTY_SPEC_ID).alias("spec_id")).join(
-        F.broadcast(empty), "spec_id", "left_semi"
-    )
-    parts.append(unfiltered.select("spec_id", key))
+    # All empty clause lists share one spec, so at most one id comes back here.
+    empty = [r["spec_id"] for r in sized.where(F.col("n_clauses") == 0).select("spec_id").collect()]
+    for spec_id in empty:
+        parts.append(survey.select(F.lit(spec_id).cast("bigint").alias("spec_id"), key))
+    if not parts:
+        return survey.sparkSession.createDataFrame([], f"spec_id bigint, {key} bigint")
     return reduce(DataFrame.unionByName, parts)

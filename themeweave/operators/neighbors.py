@@ -16,6 +16,8 @@ Tiles emit compact facts rather than raw pairs when the caller does not need pai
 * ``link``   ``a -> b``: ``b`` is the smallest point of ``a``'s connected piece inside
   the tile, over edges between core points; a spanning forest of the tile's graph has
   the same connected components as the graph itself, so edge volume stays linear;
+* ``star``   as ``link``, for a group whose points all fit one tile: ``b`` is then
+  already the smallest point of ``a``'s component;
 * ``border`` non-core point ``a`` adjacent to core point ``b``.
 """
 
@@ -27,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from themeweave.session import compute_partitions
+
 FACT_SCHEMA = "grp string, kind string, a bigint, b bigint, value double"
 DEFAULT_BLOCK = 4096
 
@@ -47,6 +51,7 @@ def assign_tiles(points: DataFrame, sizes: DataFrame, group: str = "grp") -> Dat
     spread = blocked.select("*", partner)
     return spread.select(
         *points.columns,
+        "nblocks",
         "blk",
         F.least("blk", "other").alias("ti"),
         F.greatest("blk", "other").alias("tj"),
@@ -99,6 +104,30 @@ def _forest(ids: np.ndarray, ei: np.ndarray, ej: np.ndarray) -> np.ndarray:
             parent = jumped
 
 
+# Single-precision products of unit vectors are within about 384 * 2^-24 of the
+# double-precision ones; pairs this close to the radius are decided in double precision.
+SCREEN_MARGIN = 1e-3
+
+
+def _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal):
+    """Index pairs within ``eps`` and their double-precision distances.
+
+    A single-precision matrix product screens all pairs; every pair it finds within
+    ``eps + SCREEN_MARGIN`` is re-measured in double precision, so the result is the
+    exact double-precision answer at about half the cost of a double product.
+    """
+    sims = zl.astype(np.float32) @ zr.astype(np.float32).T
+    near = sims >= np.float32(1.0 - eps - SCREEN_MARGIN)
+    near[zero_l, :] = False
+    near[:, zero_r] = False
+    if diagonal:
+        near = np.triu(near, 1)
+    ii, jj = np.nonzero(near)
+    dist = 1.0 - np.einsum("ij,ij->i", zl[ii], zr[jj])
+    keep = dist <= eps
+    return ii[keep], jj[keep], dist[keep]
+
+
 def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
     """Build the per-tile function for ``cogroup(...).applyInPandas``."""
 
@@ -122,12 +151,7 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
         right = left if diagonal else pts[pts["blk"] == tj].sort_values("pid")
         zl, zero_l = _unit_scaled(left, mu, inv, dims)
         zr, zero_r = (zl, zero_l) if diagonal else _unit_scaled(right, mu, inv, dims)
-        dist = 1.0 - zl @ zr.T
-        adj = dist <= eps
-        adj[zero_l, :] = False
-        adj[:, zero_r] = False
-        if diagonal:
-            adj = np.triu(adj, 1)
+        ii, jj, dist = _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal)
         ids_l = left["pid"].to_numpy(np.int64)
         ids_r = right["pid"].to_numpy(np.int64)
         w_l = left["w"].to_numpy(np.float64)
@@ -148,10 +172,9 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
                 )
             )
 
-        ii, jj = np.nonzero(adj)
         if "pair" in want and len(ii):
             a, b = ids_l[ii], ids_r[jj]
-            emit("pair", np.minimum(a, b), np.maximum(a, b), dist[ii, jj])
+            emit("pair", np.minimum(a, b), np.maximum(a, b), dist)
         if "zero" in want and diagonal and zero_l.any():
             z = ids_l[zero_l]
             emit("zero", z, z, np.zeros(len(z)))
@@ -190,14 +213,16 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
                 sorted_ids = ids[order]
                 touched = np.unique(np.concatenate([rank[ei], rank[ej]]))
                 moved = touched[parent[touched] != touched]
-                emit("link", sorted_ids[moved], sorted_ids[parent[moved]], np.zeros(len(moved)))
+                # A group held in one tile has its final components here already.
+                kind = "star" if int(pts["nblocks"].iloc[0]) == 1 else "link"
+                emit(kind, sorted_ids[moved], sorted_ids[parent[moved]], np.zeros(len(moved)))
             if "border" in want:
                 lb = (~core_l[ii]) & core_r[jj]
                 rb = core_l[ii] & (~core_r[jj])
                 if lb.any():
-                    emit("border", ids_l[ii[lb]], ids_r[jj[lb]], dist[ii[lb], jj[lb]])
+                    emit("border", ids_l[ii[lb]], ids_r[jj[lb]], dist[lb])
                 if rb.any():
-                    emit("border", ids_r[jj[rb]], ids_l[ii[rb]], dist[ii[rb], jj[rb]])
+                    emit("border", ids_r[jj[rb]], ids_l[ii[rb]], dist[rb])
         if not parts:
             return empty
         return pd.concat(parts, ignore_index=True)
@@ -224,9 +249,13 @@ def neighbor_facts(
     tiled = assign_tiles(points.select(*keep), sizes)
     tile_stats = tile_list(sizes).join(stats.select("grp", "mu", "inv"), "grp")
     # Both sides descend from ``points``; fresh column identities keep the cogroup
-    # keys unambiguous.
-    tiled = tiled.select(*[F.col(c).alias(c) for c in tiled.columns])
-    tile_stats = tile_stats.select(*[F.col(c).alias(c) for c in ["grp", "ti", "tj", "mu", "inv"]])
+    # keys unambiguous. Tiles are CPU-bound matrix products, so they are spread over an
+    # explicit number of partitions rather than packed by bytes.
+    parts = compute_partitions(points.sparkSession)
+    tiled = tiled.select(*[F.col(c).alias(c) for c in tiled.columns]).repartition(parts, "grp", "ti", "tj")
+    tile_stats = tile_stats.select(*[F.col(c).alias(c) for c in ["grp", "ti", "tj", "mu", "inv"]]).repartition(
+        parts, "grp", "ti", "tj"
+    )
     fn = tile_facts(eps, dims, frozenset(want), min_samples)
     return (
         tiled.groupBy("grp", "ti", "tj")

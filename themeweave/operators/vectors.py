@@ -7,8 +7,12 @@ tiles of the neighbour join or when a dense column is asked for.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +31,58 @@ SPARSE_TYPE = T.StructType(
 
 def token_hashes(text: Column) -> Column:
     """Per token of the lower-cased text split on single spaces (empty tokens dropped):
-    the first 8 hex digits of its MD5 read as an integer. Runs in the JVM."""
+    the first 8 hex digits of its MD5 read as an integer, as a JVM expression."""
     tokens = F.filter(F.split(F.lower(text), " ", -1), lambda t: t != "")
     return F.transform(tokens, lambda t: F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"))
 
 
+def _token_code(token: str) -> int:
+    return int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16)
+
+
+def _sparse_from_text(text, dims: int, cache: dict) -> tuple[np.ndarray, np.ndarray]:
+    """One document's sparse hashed vector (reference implementation of ``_hash_batch``)."""
+    if text is None:
+        return np.empty(0, np.int32), np.empty(0, np.float64)
+    codes = []
+    for token in text.lower().split(" "):
+        if token:
+            code = cache.get(token)
+            if code is None:
+                code = cache[token] = _token_code(token)
+            codes.append(code)
+    return _sparse_from_hashes(np.asarray(codes, dtype=np.int64), dims)
+
+
+def _hash_batch(texts: pd.Series, dims: int) -> pd.DataFrame:
+    """Sparse hashed vectors of a batch of documents.
+
+    Splitting and token lookup run in Arrow; only distinct tokens are hashed, and the
+    signed counts are summed with one ``bincount`` over (row, dimension) cells.
+    """
+    n = len(texts)
+    lowered = pa.array([None if t is None else t.lower() for t in texts], type=pa.large_string())
+    parts = pc.split_pattern(lowered, " ")
+    lengths = pc.fill_null(pc.list_value_length(parts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = pc.list_flatten(parts)
+    encoded = pc.dictionary_encode(flat).combine_chunks() if isinstance(flat, pa.ChunkedArray) else pc.dictionary_encode(flat)
+    tokens = encoded.dictionary.to_pylist()
+    token_codes = np.array([_token_code(t) if t else -1 for t in tokens], dtype=np.int64)
+    codes = token_codes[encoded.indices.to_numpy(zero_copy_only=False)] if len(tokens) else np.empty(0, np.int64)
+    rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+    used = codes >= 0
+    rows, codes = rows[used], codes[used]
+    signs = np.where(codes < 2**31, 1.0, -1.0)
+    dense = np.bincount(rows * dims + codes % dims, weights=signs, minlength=n * dims).reshape(n, dims)
+    norms = np.sqrt(np.einsum("ij,ij->i", dense, dense))
+    dense = dense / np.where(norms > 0, norms, 1.0)[:, None]
+    r, c = np.nonzero(dense)
+    cuts = np.cumsum(np.bincount(r, minlength=n))[:-1]
+    idx = np.split(c.astype(np.int32), cuts)
+    val = np.split(dense[r, c], cuts)
+    return pd.DataFrame({"idx": idx, "val": val})
+
+
 def _sparse_from_hashes(hashes: np.ndarray, dims: int) -> tuple[np.ndarray, np.ndarray]:
     if len(hashes) == 0:
         return np.empty(0, np.int32), np.empty(0, np.float64)
@@ -49,17 +100,18 @@ def _sparse_from_hashes(hashes: np.ndarray, dims: int) -> tuple[np.ndarray, np.n
 def hashed_vector(text: Column, dims: int = HASH_DIMS) -> Column:
     """Signed feature-hashing bag of words (Weinberger et al., 2009), unit length.
 
-    Each token adds +1 to dimension ``h mod dims`` when ``h < 2^31`` and -1 otherwise;
-    the sum is divided by its Euclidean length unless that is 0. It measures shared
-    words, not meaning. Returned sparse as ``struct<idx, val>``.
+    The text is lower-cased and split on single spaces; each token adds +1 to
+    dimension ``h mod dims`` when ``h < 2^31`` and -1 otherwise, ``h`` being the first
+    8 hex digits of the MD5 of its UTF-8 bytes; the sum is divided by its Euclidean
+    length unless that is 0. It measures shared words, not meaning. Returned sparse as
+    ``struct<idx, val>``.
     """
 
     @F.pandas_udf(SPARSE_TYPE)
     def build(batch: pd.Series) -> pd.DataFrame:
-        pairs = [_sparse_from_hashes(h, dims) for h in batch]
-        return pd.DataFrame({"idx": [p[0] for p in pairs], "val": [p[1] for p in pairs]})
+        return _hash_batch(batch, dims)
 
-    return build(token_hashes(text))
+    return build(text)
 
 
 def densify(idx: Column, val: Column, dims: int) -> Column:
@@ -79,58 +131,95 @@ def dense_as_sparse(vector: Column) -> tuple[Column, Column]:
     )
 
 
+MOMENTS_SCHEMA = "grp string, n double, mean array<double>, m2 array<double>"
+
+
+def _merge(acc, n, mean, m2):
+    """Chan et al.'s pairwise update of (count, mean, sum of squared deviations)."""
+    if acc is None:
+        return n, mean, m2
+    n0, mean0, m20 = acc
+    total = n0 + n
+    delta = mean - mean0
+    return total, mean0 + delta * (n / total), m20 + m2 + delta * delta * (n0 * n / total)
+
+
+def _partial_moments(dims: int):
+    """Per partition and group: weighted count, mean and squared deviations per dimension.
+
+    Each Arrow batch is densified per group and reduced two-pass (mean, then squared
+    deviations from it); batches merge with Chan's update, which keeps a constant
+    dimension's deviation at rounding level."""
+
+    def run(batches):
+        acc: dict = {}
+        for frame in batches:
+            for grp, part in frame.groupby("grp", sort=False):
+                w = part["w"].to_numpy(np.float64)
+                lengths = np.fromiter((len(x) for x in part["idx"]), dtype=np.int64, count=len(part))
+                dense = np.zeros((len(part), dims))
+                if lengths.sum():
+                    rows = np.repeat(np.arange(len(part)), lengths)
+                    dense[rows, np.concatenate(part["idx"].to_list()).astype(np.int64)] = np.concatenate(
+                        part["val"].to_list()
+                    )
+                n = w.sum()
+                mean = (w @ dense) / n
+                m2 = w @ ((dense - mean) ** 2)
+                acc[grp] = _merge(acc.get(grp), n, mean, m2)
+        if acc:
+            yield pd.DataFrame(
+                {
+                    "grp": list(acc),
+                    "n": [v[0] for v in acc.values()],
+                    "mean": [v[1] for v in acc.values()],
+                    "m2": [v[2] for v in acc.values()],
+                }
+            )
+
+    return run
+
+
 def scaling_stats(points: DataFrame, dims: int, group: str = "grp", weight: str = "w") -> DataFrame:
     """Per group: ``n`` rows, and per dimension the mean ``mu`` and the multiplier
     ``inv`` (1 / population deviation, or 0 where the deviation is below 1e-12).
 
     ``points`` carries sparse ``idx``/``val`` and a row ``weight`` (copies collapsed
-    into one point). Two passes over the non-zero entries: means first, then squared
-    deviations, adding the implicit zeros of every point without that dimension. Both
-    are partial aggregates; the output has one row per group.
+    into one point). Partitions reduce their rows to per-group moments; the partial
+    moments (one row per partition and group) are combined exactly with the parallel
+    formula: total mean first, then within- plus between-partition squared deviations.
     """
-    n = points.groupBy(group).agg(F.sum(weight).cast("double").alias("n"))
-    entries = points.select(
-        group,
-        F.col(weight).cast("double").alias("w"),
-        F.explode(F.arrays_zip(F.col("idx").alias("d"), F.col("val").alias("x"))).alias("e"),
-    ).select(group, "w", F.col("e.d").alias("d"), F.col("e.x").alias("x"))
-    sums = entries.groupBy(group, "d").agg(F.sum(F.col("w") * F.col("x")).alias("s1"))
-    means = sums.join(n, group).select(group, "d", (F.col("s1") / F.col("n")).alias("mu"))
+    partial = points.select(
+        F.col(group).alias("grp"), F.col(weight).alias("w"), "idx", "val"
+    ).mapInPandas(_partial_moments(dims), MOMENTS_SCHEMA)
+    cells = partial.select(
+        "grp", "n", F.posexplode(F.arrays_zip("mean", "m2")).alias("d", "c")
+    ).select("grp", "d", "n", F.col("c.mean").alias("mean"), F.col("c.m2").alias("m2"))
+    totals = cells.groupBy("grp", "d").agg(
+        F.sum("n").alias("total"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mu")
+    )
     spread = (
-        entries.join(means, [group, "d"])
-        .groupBy(group, "d")
+        cells.join(totals, ["grp", "d"])
+        .groupBy("grp", "d")
         .agg(
-            F.sum(F.col("w") * (F.col("x") - F.col("mu")) ** 2).alias("m2_present"),
-            F.sum("w").alias("present"),
+            F.first("total").alias("total"),
             F.first("mu").alias("mu"),
+            (F.sum("m2") + F.sum(F.col("n") * (F.col("mean") - F.col("mu")) ** 2)).alias("m2"),
         )
-        .join(n, group)
-        .select(
-            group,
-            "d",
-            "mu",
-            F.sqrt(
-                (F.col("m2_present") + (F.col("n") - F.col("present")) * F.col("mu") ** 2) / F.col("n")
-            ).alias("sd"),
-        )
+        .select("grp", "d", "total", "mu", F.sqrt(F.col("m2") / F.col("total")).alias("sd"))
     )
-    per_group = spread.groupBy(group).agg(
-        F.map_from_entries(F.collect_list(F.struct("d", "mu"))).alias("mu_map"),
-        F.map_from_entries(F.collect_list(F.struct("d", "sd"))).alias("sd_map"),
+    stats = spread.groupBy("grp").agg(
+        F.first("total").alias("n"),
+        F.array_sort(F.collect_list(F.struct("d", "mu", "sd"))).alias("cells"),
     )
-    dims_seq = F.sequence(F.lit(0), F.lit(dims - 1))
-    stats = n.join(per_group, group, "left").select(
-        group,
+    return stats.select(
+        F.col("grp").alias(group),
         "n",
-        F.transform(dims_seq, lambda i: F.coalesce(F.element_at("mu_map", i), F.lit(0.0))).alias("mu"),
+        F.transform("cells", lambda c: c["mu"]).alias("mu"),
         F.transform(
-            dims_seq,
-            lambda i: F.when(
-                F.coalesce(F.element_at("sd_map", i), F.lit(0.0)) < MIN_DEVIATION, F.lit(0.0)
-            ).otherwise(1.0 / F.element_at("sd_map", i)),
+            "cells", lambda c: F.when(c["sd"] < MIN_DEVIATION, F.lit(0.0)).otherwise(1.0 / c["sd"])
         ).alias("inv"),
     )
-    return stats
 
 
 def scaled_dense(idx: Column, val: Column, mu: Column, inv: Column, dims: int) -> Column:

@@ -19,6 +19,7 @@ from themeweave.operators.dbscan import dbscan_rows, neighbor_counts
 from themeweave.operators.evidence import number_evidence_rows
 from themeweave.operators.filters import apply_filters
 from themeweave.operators.vectors import HASH_DIMS, densify, hashed_vector, scaled_dense, scaling_stats
+from themeweave.session import compute_partitions
 from themeweave.sources.survey import comment_columns, survey_columns
 
 EPS = 0.5
@@ -32,9 +33,15 @@ def sheet_documents(survey: DataFrame) -> DataFrame:
 
 
 def sheet_vectors(survey: DataFrame) -> DataFrame:
-    """``row_id, idx, val``: the hashed vector of each sheet's document, sparse."""
-    vec = hashed_vector(document(comment_columns(survey)))
-    return survey.select("row_id", vec.alias("v")).select("row_id", "v.idx", "v.val")
+    """``row_id, idx, val``: the hashed vector of each sheet's document, sparse.
+
+    Only the documents cross to Python, spread over enough partitions to use every
+    core (an export often arrives as few large row groups).
+    """
+    docs = survey.select("row_id", document(comment_columns(survey)).alias("document"))
+    docs = docs.repartition(compute_partitions(survey.sparkSession), "row_id")
+    vec = hashed_vector(F.col("document"))
+    return docs.select("row_id", vec.alias("v")).select("row_id", "v.idx", "v.val")
 
 
 def embed_comments_hashed(survey: DataFrame) -> DataFrame:
@@ -55,9 +62,11 @@ def standardize_comment_vectors(survey: DataFrame) -> DataFrame:
 def grouped_vectors(survey: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """``grp, row_id, idx, val``. ``groups`` (``grp, row_id``) assigns rows to groups;
     without it the whole survey is one group."""
-    vectors = sheet_vectors(survey).checkpoint()
     if groups is None:
+        vectors = sheet_vectors(survey).checkpoint()
         return vectors.select(F.lit("").alias("grp"), "row_id", "idx", "val")
+    needed = survey.join(groups.select("row_id").distinct(), "row_id", "left_semi")
+    vectors = sheet_vectors(needed).checkpoint()
     return groups.join(vectors, "row_id").select("grp", "row_id", "idx", "val")
 
 

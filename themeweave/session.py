@@ -75,3 +75,11 @@ def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy Python stages: at least two per task slot and never fewer
+    than the shuffle partitions, so adaptive execution does not pack them by bytes."""
+    slots = spark.sparkContext.defaultParallelism
+    return max(2 * slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
