@@ -24,7 +24,7 @@ from themeweave.session import require_checkpoint_dir, scratch_path
 from themeweave.sources import csv_export as _csv
 from themeweave.sources import survey as _survey
 from themeweave.sources import uploads as _uploads
-from themeweave.sources.tables import read_table
+from themeweave.sources.tables import read_table, stream_path
 
 # The flagship slice: two markets, nursing job family.
 FLAGSHIP_SPEC = [{"market": ["Lakeshore", "Tidewater"]}, {"job_family_group_code": "NUR"}]
@@ -269,3 +269,49 @@ def build_reports(spark, folder):
     return _requests.build_reports(
         _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
     )
+
+
+# Streams: each reads its inputs as file streams, runs until caught up, and returns
+# the maintained result.
+
+
+def gate_requests_stream(spark, folder):
+    from themeweave.streaming import replies as s
+
+    out, ckpt = scratch_path(spark, "gate-stream"), scratch_path(spark, "gate-stream-checkpoint")
+    s.maintain_final_replies(spark, stream_path(spark, folder, "model_replies"), out, ckpt)
+    return s.gate_outcomes(spark, out)
+
+
+def validate_replies_stream(spark, folder):
+    from themeweave.streaming import replies as s
+
+    out, ckpt = scratch_path(spark, "report-stream"), scratch_path(spark, "report-stream-checkpoint")
+    s.maintain_final_replies(spark, stream_path(spark, folder, "model_replies"), out, ckpt)
+    return s.report_statuses(spark, out)
+
+
+def answer_requests_stream(spark, folder):
+    from themeweave.streaming import requests as s
+
+    out, ckpt = scratch_path(spark, "answer-stream"), scratch_path(spark, "answer-stream-checkpoint")
+    s.answer_requests_continuously(
+        spark,
+        stream_path(spark, folder, "requests"),
+        stream_path(spark, folder, "model_replies"),
+        _survey_table(spark, folder),
+        out,
+        ckpt,
+    )
+    return s.current_outcomes(spark, out)
+
+
+def land_uploads_stream(spark, folder):
+    from themeweave.streaming import uploads as s
+
+    headers = _read(spark, folder, "survey_headers")
+    out, ckpt = scratch_path(spark, "upload-stream"), scratch_path(spark, "upload-stream-checkpoint")
+    s.land_uploads_continuously(
+        spark, stream_path(spark, folder, "uploads"), stream_path(spark, folder, "export_lines"), headers, out, ckpt
+    )
+    return s.current_surveys(spark, out, _uploads.configured_names(headers))
