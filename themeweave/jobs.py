@@ -315,3 +315,27 @@ def land_uploads_stream(spark, folder):
         spark, stream_path(spark, folder, "uploads"), stream_path(spark, folder, "export_lines"), headers, out, ckpt
     )
     return s.current_surveys(spark, out, _uploads.configured_names(headers))
+
+
+# Model calls, with the offline stand-in backends.
+
+
+def build_prompts(spark, folder):
+    from themeweave.plans import prompts as p
+
+    return p.report_prompts(_read(spark, folder, "requests"), _survey_table(spark, folder))
+
+
+def complete_prompts(spark, folder):
+    from themeweave.backends.language_model import extractive_reporter
+    from themeweave.plans import prompts as p
+
+    prompts = p.report_prompts(_read(spark, folder, "requests"), _survey_table(spark, folder))
+    return p.complete_prompts(prompts, extractive_reporter)
+
+
+def gate_questions_model(spark, folder):
+    from themeweave.backends.language_model import keyword_gate
+    from themeweave.plans import prompts as p
+
+    return p.gate_questions_model(_read(spark, folder, "requests"), keyword_gate)
