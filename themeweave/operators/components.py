@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                 F.max("y").alias("high"),
                 F.sum(F.when(F.col("y") < F.col("x"), 1).otherwise(0)).alias("smaller"),
             )
-            .checkpoint()
+            .persist()
         )
         # A star forest: every node has at most one smaller neighbour, and a node with
         # a smaller neighbour has no larger one.
@@ -51,7 +51,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             (F.col("smaller") > 1) | ((F.col("smaller") == 1) & (F.col("high") > F.col("x")))
         )
         if unsettled.limit(1).count() == 0:
-            return summary.select("grp", F.col("x").alias("node"), F.least("x", "low").alias("root"))
+            settled = summary.select("grp", F.col("x").alias("node"), F.least("x", "low").alias("root")).checkpoint()
+            summary.unpersist()
+            return settled
         # Large star: every larger neighbour of x links to the smallest of x's closed
         # neighbourhood.
         low = summary.select("grp", "x", F.least("x", "low").alias("m"))
@@ -60,7 +62,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .where(F.col("y") > F.col("x"))
             .select("grp", F.least("y", "m").alias("u"), F.greatest("y", "m").alias("v"))
             .where(F.col("u") != F.col("v"))
-            .distinct()
         )
         # Small star: each node and its smaller neighbours link to the smallest of them.
         top = large.groupBy("grp", "v").agg(F.min("u").alias("m"))
@@ -74,4 +75,5 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .distinct()
             .checkpoint()
         )
+        summary.unpersist()
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
