@@ -1,0 +1,32 @@
+"""Sentence-encoder plug-in point.
+
+An encoder factory is a picklable zero-argument callable returning a function
+``list[str] -> numpy array (n, dims)``. Executors build the encoder once per task and
+feed it Arrow batches, so model loading is paid once per partition. The resulting
+dense column can replace the hashed vectors anywhere a clustering job takes vectors
+(see ``dense_as_sparse``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def encoded(text: Column, factory) -> Column:
+    """``array<float>`` embedding of each text from the encoder ``factory`` builds."""
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = factory()
+        for batch in batches:
+            texts = batch.fillna("").tolist()
+            vectors = np.asarray(model(texts), dtype=np.float32) if texts else np.zeros((0, 0), np.float32)
+            yield pd.Series(list(vectors))
+
+    return encode(text)

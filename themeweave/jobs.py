@@ -176,6 +176,10 @@ def cosine_neighbors(spark, folder):
     return _emb.cosine_neighbors(_read(spark, folder, "embeddings"), EMBEDDING_EPS)
 
 
+def cosine_neighbors_lsh(spark, folder):
+    return _emb.cosine_neighbors_lsh(_read(spark, folder, "embeddings"), EMBEDDING_EPS)
+
+
 def dbscan_embeddings(spark, folder):
     return _emb.dbscan_embeddings(_read(spark, folder, "embeddings"), EMBEDDING_EPS)
 

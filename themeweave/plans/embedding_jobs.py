@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from themeweave.operators.dbscan import collapse_copies, dbscan_points, neighbor_pairs
 from themeweave.operators.evidence import number_evidence_rows
+from themeweave.operators.lsh import approximate_pairs
 from themeweave.operators.vectors import dense_as_sparse, scaled_dense, scaling_stats
 
 EMBEDDING_DIMS = 64
@@ -48,6 +49,15 @@ def cosine_neighbors(embeddings: DataFrame, eps: float = 0.6, dims: int = EMBEDD
     return pairs.select("src", "dst", "distance")
 
 
+def cosine_neighbors_lsh(embeddings: DataFrame, eps: float = 0.6, dims: int = EMBEDDING_DIMS) -> DataFrame:
+    """Approximate pairs within ``eps``: only true pairs, each once, most of them found.
+
+    Copies of one vector are not compared with each other here; they are true pairs
+    at distance 0 that the exact search returns.
+    """
+    return approximate_pairs(embedding_rows(embeddings, dims), "vec_id", eps, dims)
+
+
 def embedding_labels(
     embeddings: DataFrame, eps: float, min_samples: int, dims: int = EMBEDDING_DIMS, block_size: int = 4096
 ) -> DataFrame:
