@@ -139,13 +139,15 @@ def test_connected_components_match_union_find(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     df = spark.createDataFrame([("g", a, b) for a, b in edges], "grp string, u bigint, v bigint")
-    got = {r["node"]: r["root"] for r in connected_components(df).collect()}
     nodes = {n for e in edges for n in e if e[0] != e[1]}
     members = {}
     for n in nodes:
         members.setdefault(find(n), []).append(n)
     want = {n: min(group) for group in members.values() for n in group}
-    assert got == want
+    # One task per group, then the distributed rounds forced by a zero edge limit.
+    for limit in (2_000_000, 0):
+        got = {r["node"]: r["root"] for r in connected_components(df, local_limit=limit).collect()}
+        assert got == want
 
 
 def test_numbering_and_running_totals(spark):

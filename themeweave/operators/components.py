@@ -1,4 +1,4 @@
-"""Connected components of a large undirected graph with DataFrame rounds.
+"""Connected components of a large undirected graph, per group.
 
 Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
 MapReduce and Beyond", SoCC 2014) shrink every component to a star around its smallest
@@ -10,6 +10,8 @@ folder, which cuts the lineage and lets lost executors recompute only one round.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,63 @@ def _neighbours(edges: DataFrame) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+# A group with at most this many edges is solved inside one task (a few tens of MB of
+# edge arrays); larger groups take the distributed rounds.
+LOCAL_EDGE_LIMIT = 2_000_000
+
+
+def _local_components(key, table):
+    """Union-find over one group's edges: hook larger roots under smaller, then jump."""
+    u = table.column("u").to_numpy()
+    v = table.column("v").to_numpy()
+    nodes, inverse = np.unique(np.concatenate([u, v]), return_inverse=True)
+    ei, ej = inverse[: len(u)], inverse[len(u):]
+    parent = np.arange(len(nodes))
+    while True:
+        pi, pj = parent[ei], parent[ej]
+        differ = pi != pj
+        if not differ.any():
+            break
+        np.minimum.at(parent, np.maximum(pi[differ], pj[differ]), np.minimum(pi[differ], pj[differ]))
+        while True:
+            jumped = parent[parent]
+            if np.array_equal(jumped, parent):
+                break
+            parent = jumped
+    grp = key[0].as_py()
+    return pa.table(
+        {
+            "grp": pa.array([grp] * len(nodes), pa.string()),
+            "node": pa.array(nodes.astype(np.int64)),
+            "root": pa.array(nodes[parent].astype(np.int64)),
+        }
+    )
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100, local_limit: int = LOCAL_EDGE_LIMIT) -> DataFrame:
     """``(grp, node, root)`` for every node of ``edges`` (``grp, u, v``); ``root`` is the
-    smallest node of its component. Raises when ``max_rounds`` does not suffice rather
-    than returning partial labels."""
+    smallest node of its component.
+
+    Groups with at most ``local_limit`` edges (counted first) are solved one task per
+    group; the others by distributed large-star and small-star rounds.
+    """
+    edges = edges.where(F.col("u") != F.col("v")).select("grp", "u", "v").checkpoint()
+    sizes = edges.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+    small = sizes.where(F.col("n") <= local_limit).select("grp")
+    local = (
+        edges.join(small, "grp", "left_semi")
+        .groupBy("grp")
+        .applyInArrow(_local_components, "grp string, node bigint, root bigint")
+    )
+    large = edges.join(small, "grp", "left_anti")
+    if large.limit(1).count() == 0:
+        return local
+    return local.unionByName(_star_rounds(large, max_rounds))
+
+
+def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Large-star / small-star rounds until every component is a star on its minimum.
+    Raises when ``max_rounds`` does not suffice rather than returning partial labels."""
     spark = edges.sparkSession
     require_checkpoint_dir(spark)
     current = (

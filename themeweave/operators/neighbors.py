@@ -24,7 +24,7 @@ Tiles emit compact facts rather than raw pairs when the caller does not need pai
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +32,15 @@ from pyspark.sql import types as T
 from themeweave.session import compute_partitions
 
 FACT_SCHEMA = "grp string, kind string, a bigint, b bigint, value double"
+_EMPTY = pa.table(
+    {
+        "grp": pa.array([], pa.string()),
+        "kind": pa.array([], pa.string()),
+        "a": pa.array([], pa.int64()),
+        "b": pa.array([], pa.int64()),
+        "value": pa.array([], pa.float64()),
+    }
+)
 DEFAULT_BLOCK = 4096
 
 
@@ -64,21 +73,30 @@ def tile_list(sizes: DataFrame, group: str = "grp") -> DataFrame:
     return first.select(group, "ti", F.explode(F.sequence(F.col("ti"), F.col("nblocks") - 1)).alias("tj"))
 
 
-def _dense(frame: pd.DataFrame, dims: int) -> np.ndarray:
-    n = len(frame)
-    out = np.zeros((n, dims), dtype=np.float64)
-    if n:
-        lengths = np.fromiter((len(x) for x in frame["idx"]), dtype=np.int64, count=n)
-        if lengths.sum():
-            rows = np.repeat(np.arange(n), lengths)
-            cols = np.concatenate(frame["idx"].to_list()).astype(np.int64)
-            vals = np.concatenate(frame["val"].to_list()).astype(np.float64)
-            out[rows, cols] = vals
+def _flat(table: pa.Table, name: str):
+    """Flat values and offsets of a list column, without per-row objects."""
+    column = table.column(name).combine_chunks()
+    offsets = column.offsets.to_numpy(zero_copy_only=False).astype(np.int64)
+    values = column.values.to_numpy(zero_copy_only=False)
+    return values, offsets - offsets[0]
+
+
+def _dense(idx, val, offsets, rows: np.ndarray, dims: int) -> np.ndarray:
+    """Dense matrix of the selected rows of a sparse list encoding."""
+    out = np.zeros((len(rows), dims), dtype=np.float64)
+    starts, stops = offsets[rows], offsets[rows + 1]
+    lengths = stops - starts
+    total = int(lengths.sum())
+    if total:
+        owner = np.repeat(np.arange(len(rows)), lengths)
+        within = np.arange(total) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        positions = np.repeat(starts, lengths) + within
+        out[owner, idx[positions].astype(np.int64)] = val[positions]
     return out
 
 
-def _unit_scaled(frame: pd.DataFrame, mu: np.ndarray, inv: np.ndarray, dims: int):
-    z = (_dense(frame, dims) - mu) * inv
+def _unit_scaled(dense: np.ndarray, mu: np.ndarray, inv: np.ndarray):
+    z = (dense - mu) * inv
     norms = np.sqrt(np.einsum("ij,ij->i", z, z))
     zero = norms == 0
     safe = np.where(zero, 1.0, norms)
@@ -109,65 +127,75 @@ def _forest(ids: np.ndarray, ei: np.ndarray, ej: np.ndarray) -> np.ndarray:
 SCREEN_MARGIN = 1e-3
 
 
-def _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal):
+def _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, chunk: int = 1024):
     """Index pairs within ``eps`` and their double-precision distances.
 
-    A single-precision matrix product screens all pairs; every pair it finds within
-    ``eps + SCREEN_MARGIN`` is re-measured in double precision, so the result is the
-    exact double-precision answer at about half the cost of a double product.
+    Single-precision products screen the pairs a chunk of rows at a time (on a diagonal
+    tile only the columns right of the chunk, each pair once); every pair screened
+    within ``eps + SCREEN_MARGIN`` is re-measured in double precision, so the result is
+    the exact double-precision answer at about half the cost of a double product.
     """
-    sims = zl.astype(np.float32) @ zr.astype(np.float32).T
-    near = sims >= np.float32(1.0 - eps - SCREEN_MARGIN)
-    near[zero_l, :] = False
-    near[:, zero_r] = False
-    if diagonal:
-        near = np.triu(near, 1)
-    ii, jj = np.nonzero(near)
+    zl32 = zl.astype(np.float32)
+    zr32 = zr.astype(np.float32)
+    cut = np.float32(1.0 - eps - SCREEN_MARGIN)
+    found_i, found_j = [], []
+    for start in range(0, len(zl32), chunk):
+        stop = min(start + chunk, len(zl32))
+        first = start if diagonal else 0
+        ii, jj = np.nonzero(zl32[start:stop] @ zr32[first:].T >= cut)
+        ii = ii + start
+        jj = jj + first
+        keep = ~zero_l[ii] & ~zero_r[jj]
+        if diagonal:
+            keep &= jj > ii
+        found_i.append(ii[keep])
+        found_j.append(jj[keep])
+    ii = np.concatenate(found_i) if found_i else np.empty(0, np.int64)
+    jj = np.concatenate(found_j) if found_j else np.empty(0, np.int64)
     dist = 1.0 - np.einsum("ij,ij->i", zl[ii], zr[jj])
     keep = dist <= eps
     return ii[keep], jj[keep], dist[keep]
 
 
 def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
-    """Build the per-tile function for ``cogroup(...).applyInPandas``."""
-
-    def run(key, pts: pd.DataFrame, stats: pd.DataFrame) -> pd.DataFrame:
-        grp, ti, tj = key[0], int(key[1]), int(key[2])
-        empty = pd.DataFrame(
-            {
-                "grp": pd.Series([], dtype=object),
-                "kind": pd.Series([], dtype=object),
-                "a": pd.Series([], dtype=np.int64),
-                "b": pd.Series([], dtype=np.int64),
-                "value": pd.Series([], dtype=np.float64),
-            }
-        )
-        if pts.empty or stats.empty:
-            return empty
-        mu = np.asarray(stats["mu"].iloc[0], dtype=np.float64)
-        inv = np.asarray(stats["inv"].iloc[0], dtype=np.float64)
+    """Build the per-tile function for ``cogroup(...).applyInArrow``."""
+
+    def run(key, pts: pa.Table, stats: pa.Table) -> pa.Table:
+        grp, ti, tj = key[0].as_py(), int(key[1].as_py()), int(key[2].as_py())
+        if pts.num_rows == 0 or stats.num_rows == 0:
+            return _EMPTY
+        mu = np.asarray(stats.column("mu")[0].as_py(), dtype=np.float64)
+        inv = np.asarray(stats.column("inv")[0].as_py(), dtype=np.float64)
         diagonal = ti == tj
-        left = pts[pts["blk"] == ti].sort_values("pid")
-        right = left if diagonal else pts[pts["blk"] == tj].sort_values("pid")
-        zl, zero_l = _unit_scaled(left, mu, inv, dims)
-        zr, zero_r = (zl, zero_l) if diagonal else _unit_scaled(right, mu, inv, dims)
+        blk = pts.column("blk").to_numpy()
+        pid = pts.column("pid").to_numpy()
+        weight = pts.column("w").to_numpy().astype(np.float64)
+        idx, offsets = _flat(pts, "idx")
+        val, _ = _flat(pts, "val")
+        rows_l = np.flatnonzero(blk == ti)
+        rows_l = rows_l[np.argsort(pid[rows_l], kind="stable")]
+        rows_r = rows_l if diagonal else np.flatnonzero(blk == tj)
+        if not diagonal:
+            rows_r = rows_r[np.argsort(pid[rows_r], kind="stable")]
+        zl, zero_l = _unit_scaled(_dense(idx, val, offsets, rows_l, dims), mu, inv)
+        zr, zero_r = (zl, zero_l) if diagonal else _unit_scaled(_dense(idx, val, offsets, rows_r, dims), mu, inv)
         ii, jj, dist = _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal)
-        ids_l = left["pid"].to_numpy(np.int64)
-        ids_r = right["pid"].to_numpy(np.int64)
-        w_l = left["w"].to_numpy(np.float64)
-        w_r = right["w"].to_numpy(np.float64)
+        ids_l = pid[rows_l].astype(np.int64)
+        ids_r = pid[rows_r].astype(np.int64)
+        w_l = weight[rows_l]
+        w_r = weight[rows_r]
         parts = []
 
         def emit(kind, a, b, value):
             count = len(a)
             parts.append(
-                pd.DataFrame(
+                pa.table(
                     {
-                        "grp": pd.Series([grp] * count, dtype=object),
-                        "kind": pd.Series([kind] * count, dtype=object),
-                        "a": np.asarray(a, np.int64),
-                        "b": np.asarray(b, np.int64),
-                        "value": np.asarray(value, np.float64),
+                        "grp": pa.array([grp] * count, pa.string()),
+                        "kind": pa.array([kind] * count, pa.string()),
+                        "a": pa.array(np.asarray(a, np.int64)),
+                        "b": pa.array(np.asarray(b, np.int64)),
+                        "value": pa.array(np.asarray(value, np.float64)),
                     }
                 )
             )
@@ -192,9 +220,10 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
                 emit("deg", ids_l[hit_l], ids_l[hit_l], deg_l[hit_l])
                 emit("deg", ids_r[hit_r], ids_r[hit_r], deg_r[hit_r])
         if ("link" in want or "border" in want) and len(ii):
-            if "core" in pts.columns:
-                core_l = left["core"].to_numpy(bool)
-                core_r = core_l if diagonal else right["core"].to_numpy(bool)
+            if "core" in pts.column_names:
+                core = pts.column("core").to_numpy(zero_copy_only=False).astype(bool)
+                core_l = core[rows_l]
+                core_r = core_l if diagonal else core[rows_r]
             else:
                 core_l = np.ones(len(ids_l), bool)
                 core_r = core_l if diagonal else np.ones(len(ids_r), bool)
@@ -214,7 +243,7 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
                 touched = np.unique(np.concatenate([rank[ei], rank[ej]]))
                 moved = touched[parent[touched] != touched]
                 # A group held in one tile has its final components here already.
-                kind = "star" if int(pts["nblocks"].iloc[0]) == 1 else "link"
+                kind = "star" if int(pts.column("nblocks")[0].as_py()) == 1 else "link"
                 emit(kind, sorted_ids[moved], sorted_ids[parent[moved]], np.zeros(len(moved)))
             if "border" in want:
                 lb = (~core_l[ii]) & core_r[jj]
@@ -224,8 +253,8 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
                 if rb.any():
                     emit("border", ids_r[jj[rb]], ids_l[ii[rb]], dist[rb])
         if not parts:
-            return empty
-        return pd.concat(parts, ignore_index=True)
+            return _EMPTY
+        return pa.concat_tables(parts)
 
     return run
 
@@ -260,5 +289,5 @@ def neighbor_facts(
     return (
         tiled.groupBy("grp", "ti", "tj")
         .cogroup(tile_stats.groupBy("grp", "ti", "tj"))
-        .applyInPandas(fn, FACT_SCHEMA)
+        .applyInArrow(fn, FACT_SCHEMA)
     )
