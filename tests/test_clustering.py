@@ -165,3 +165,21 @@ def test_numbering_and_running_totals(spark):
     highs = running_total_within(df, ["g"], ["k"], "v", "m", how="max", partitions=7).toPandas()
     ordered["m"] = ordered.groupby("g")["v"].cummax()
     assert dict(zip(highs["k"], highs["m"])) == dict(zip(ordered["k"], ordered["m"]))
+
+
+def test_evidence_keeps_earliest_of_equal_rows(spark):
+    from themeweave.operators.evidence import number_evidence_rows
+
+    rows = spark.createDataFrame(
+        [(1, "a", None), (2, "a", None), (3, "b", "x"), (4, "c", "y"), (5, "c", "y"), (6, "d", None)],
+        "row_id bigint, c1 string, c2 string",
+    )
+    labels = spark.createDataFrame(
+        [("g", 1, -1), ("g", 2, -1), ("g", 3, 0), ("g", 4, 0), ("g", 5, 1), ("g", 6, -1)],
+        "grp string, row_id bigint, cluster bigint",
+    )
+    got = number_evidence_rows(labels, "row_id", ["c1", "c2"], source=rows).orderBy("evidence_no").collect()
+    # Row 2 repeats row 1 and is dropped; row 5 repeats row 4, which is not evidence.
+    assert [(r.evidence_no, r.row_id, r.cluster, r.cluster_size) for r in got] == [
+        (1, 1, -1, 1), (2, 6, -1, 1), (3, 3, 0, 2), (4, 5, 1, 1),
+    ]

@@ -96,9 +96,8 @@ def cluster_representatives(embeddings: DataFrame, eps: float = 0.6, min_samples
 def number_evidence(embeddings: DataFrame, eps: float = 0.6, min_samples: int = 2) -> DataFrame:
     """Evidence list: every noise row, then each cluster's first row, numbered from 1;
     rows equal in embedding and label keep only their earliest position."""
-    labels = embedding_labels(embeddings, eps, min_samples)
-    rows = labels.join(valid_embeddings(embeddings).select("vec_id", "embedding", "label"), "vec_id")
+    labels = embedding_labels(embeddings, eps, min_samples).withColumn("grp", F.lit(""))
     evidence = number_evidence_rows(
-        rows.withColumn("grp", F.lit("")), key="vec_id", content=["embedding", "label"]
+        labels, key="vec_id", content=["embedding", "label"], source=valid_embeddings(embeddings)
     )
     return evidence.select("evidence_no", "vec_id", "cluster", "cluster_size")

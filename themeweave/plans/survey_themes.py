@@ -107,8 +107,7 @@ def response_neighbor_counts(survey: DataFrame, eps: float = EPS) -> DataFrame:
 def evidence_for_groups(survey: DataFrame, labels: DataFrame) -> DataFrame:
     """Numbered evidence per group from ``grp, row_id, cluster`` labels."""
     content = survey_columns(survey)
-    labelled = labels.select("grp", "row_id", "cluster").join(survey, "row_id")
-    return number_evidence_rows(labelled, "row_id", content)
+    return number_evidence_rows(labels.select("grp", "row_id", "cluster"), "row_id", content, source=survey)
 
 
 def large_enough(groups: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
