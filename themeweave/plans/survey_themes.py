@@ -19,7 +19,7 @@ from themeweave.operators.dbscan import dbscan_rows, neighbor_counts
 from themeweave.operators.evidence import number_evidence_rows
 from themeweave.operators.filters import apply_filters
 from themeweave.operators.vectors import HASH_DIMS, densify, hashed_vector, scaled_dense, scaling_stats
-from themeweave.session import compute_partitions
+from themeweave.session import spread_out
 from themeweave.sources.survey import comment_columns, survey_columns
 
 EPS = 0.5
@@ -39,7 +39,7 @@ def sheet_vectors(survey: DataFrame) -> DataFrame:
     core (an export often arrives as few large row groups).
     """
     docs = survey.select("row_id", document(comment_columns(survey)).alias("document"))
-    docs = docs.repartition(compute_partitions(survey.sparkSession), "row_id")
+    docs = spread_out(docs, "row_id")
     vec = hashed_vector(F.col("document"))
     return docs.select("row_id", vec.alias("v")).select("row_id", "v.idx", "v.val")
 

@@ -83,3 +83,13 @@ def compute_partitions(spark: SparkSession) -> int:
     slots = spark.sparkContext.defaultParallelism
     return max(2 * slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+
+def spread_out(df, *keys):
+    """``df`` hash-partitioned over the task slots when its scan yields fewer partitions
+    than ``compute_partitions`` (a small table stored as one row group), else unchanged.
+    Projections and filters still reach the scan below the exchange."""
+    wanted = compute_partitions(df.sparkSession)
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *keys) if keys else df.repartition(wanted)
+
