@@ -40,6 +40,8 @@ KEYS = {
     "survey_view_clusters": ["row_id"],
     "render_evidence": ["evidence_no"],
     "write_survey_csv": ["row_id"],
+    "normalize_headers": ["upload_id", "position"],
+    "parse_escaped_lines": ["upload_id", "line_no"],
 }
 JSON_COLS = {"render_rows": ["row_json"], "render_evidence": ["row_json"]}
 

@@ -262,3 +262,30 @@ ORACLES = {
     "render_evidence": RENDER_EVIDENCE_SQL,
     "write_survey_csv": WRITE_SURVEY_CSV_SQL,
 }
+
+_NAME = "trim(regexp_replace(lower({0}), '[^a-z0-9]+', '_', 'g'), '_')"
+
+NORMALIZE_HEADERS_SQL = f"""WITH first AS (
+  SELECT DISTINCT upload_id,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', '') AS line
+  FROM export_lines WHERE line_no = 0 AND upload_id IN (SELECT upload_id FROM uploads)),
+cells AS (SELECT upload_id, unnest(string_split(line, ',')) AS field,
+                 generate_subscripts(string_split(line, ','), 1) AS position FROM first)
+SELECT c.upload_id, c.position::INT AS position, {_NAME.format('c.field')} AS column_name,
+       coalesce({_NAME.format('c.field')} = {_NAME.format('h.header')}, false) AS matches
+FROM cells c LEFT JOIN survey_headers h ON h.position = c.position"""
+
+PARSE_ESCAPED_LINES_SQL = r"""WITH lines AS (
+  SELECT DISTINCT e.upload_id, e.line_no, regexp_replace(e.line, chr(13) || '$', '') AS line
+  FROM export_lines e JOIN uploads u USING (upload_id)
+  WHERE u.dialect = 'escaped' AND e.line_no > 0),
+closed AS (SELECT upload_id, line_no,
+                  regexp_replace(line, '^((?:[^\\]|\\.)*)\\$', '\1\\\\') AS line
+           FROM lines WHERE line <> '')
+SELECT upload_id, line_no,
+       list_transform(regexp_extract_all(line || ',', '((?:[^,\\]|\\.)*),', 1),
+                      lambda f: CASE WHEN f = '\N' THEN NULL ELSE regexp_replace(f, '\\(.)', '\1', 'g') END) AS fields
+FROM closed"""
+
+ORACLES["normalize_headers"] = NORMALIZE_HEADERS_SQL
+ORACLES["parse_escaped_lines"] = PARSE_ESCAPED_LINES_SQL
