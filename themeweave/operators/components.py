@@ -75,10 +75,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, local_limit: i
     large = edges.join(small, "grp", "left_anti")
     if large.limit(1).count() == 0:
         return local
-    return local.unionByName(_star_rounds(large, max_rounds))
+    return local.unionByName(star_components(large, max_rounds))
 
 
-def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
+def star_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Large-star / small-star rounds until every component is a star on its minimum.
     Raises when ``max_rounds`` does not suffice rather than returning partial labels."""
     spark = edges.sparkSession
