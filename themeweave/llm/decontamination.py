@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from themeweave.llm.bit_filter import key_filter
+
 WINDOW = 10
 PIECE = 5
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Bounds of the filter, as powers of two; a crowded filter lets more windows through to
-#: the exact comparison but never loses one.
-LEAST_BITS, MOST_BITS = 12, 22
 
 
 def let(value: Column, use) -> Column:
@@ -93,28 +92,6 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _bit_filter(windows: DataFrame):
-    """A test for fingerprints: true for all in ``windows`` and for few others."""
-    count = windows.select("print").distinct().count()
-    bits = 1 << min(MOST_BITS, max(LEAST_BITS, (16 * count).bit_length()))
-    bit = F.pmod("print", F.lit(bits)).cast("int")
-    rows = (
-        windows.groupBy(F.shiftright(bit, 6).alias("at"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(63))).alias("bits"))
-        .collect()
-    )
-    filled = [0] * (bits // 64)
-    for row in rows:
-        filled[row["at"]] = row["bits"]
-    table = F.split(F.lit(",".join(map(str, filled))), ",").cast("array<bigint>")
-
-    def passes(value: Column) -> Column:
-        at = F.pmod(value, F.lit(bits)).cast("int")
-        return F.getbit(F.get(table, F.shiftright(at, 6)), at.bitwiseAND(63)) == 1
-
-    return passes
-
-
 def _suspect_windows(words: Column, size: int, passes) -> Column:
     """The windows of ``size`` words whose fingerprints pass the filter."""
     starts = let(
@@ -133,7 +110,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
     suspects = [F.array().cast("array<struct<start: int, size: int, words: string>>")]
     if sizes:
-        passes = _bit_filter(windows)
+        passes = key_filter(windows, "print")
         suspects += [_suspect_windows(F.col("w"), size, passes) for size in sizes]
     read = (
         documents.select("doc_id", words_of(F.col("text")).alias("w"))
