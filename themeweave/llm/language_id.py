@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 #: Most documents that are learned from, for each language, and most languages (the most
 #: frequent ones). Together they bound what the training gathers.
-SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PER_LANGUAGE = 500
 MAX_LANGUAGES = 64
 BUCKETS = 1 << 15
 SIZES = (2, 3, 4)
@@ -101,7 +101,7 @@ def _softmax(values: np.ndarray, temperature: float) -> np.ndarray:
 
 
 def _bucket_shares(texts: pa.Array) -> pa.Array:
-    """For each text its distinct buckets and the share of its n-grams in each."""
+    """For each text its distinct buckets and the share of its n-grams in each, packed."""
     data, offsets = _text_bytes(texts)
     rows = []
     for i in range(len(texts)):
@@ -109,8 +109,9 @@ def _bucket_shares(texts: pa.Array) -> pa.Array:
         for _, _, buckets in _subwords(data, offsets[i : i + 2]):
             counts += np.bincount(buckets, minlength=BUCKETS)
         used = np.flatnonzero(counts)
-        rows.append({"buckets": used.astype(np.int32), "shares": (counts[used] / max(1, counts.sum())).astype(np.float32)})
-    return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))]))
+        shares = (counts[used] / max(1, counts.sum())).astype("<f4")
+        rows.append({"buckets": used.astype("<u2").tobytes(), "shares": shares.tobytes()})
+    return pa.array(rows, pa.struct([("buckets", pa.binary()), ("shares", pa.binary())]))
 
 
 def labelled_sample(labelled: DataFrame) -> list:
@@ -126,7 +127,7 @@ def labelled_sample(labelled: DataFrame) -> list:
     for row in sizes:
         most = min(span, span * SAMPLE_PER_LANGUAGE // row["count"])
         chosen = chosen | ((F.col("lang") == row["lang"]) & (drawn < most))
-    shares = F.arrow_udf(lambda texts: _bucket_shares(texts), "buckets array<int>, shares array<float>")
+    shares = F.arrow_udf(lambda texts: _bucket_shares(texts), "buckets binary, shares binary")
     sample = labelled.where(chosen).select("doc_id", "lang", shares("text").alias("ngrams"))
     return sorted(sample.collect(), key=lambda row: row["doc_id"])
 
@@ -145,7 +146,8 @@ def train(labelled: DataFrame, seed: int = 7) -> LanguageModel:
     def dense(numbers):
         x = np.zeros((len(numbers), BUCKETS), np.float32)
         for i, n in enumerate(numbers):
-            x[i, rows[n]["ngrams"]["buckets"]] = rows[n]["ngrams"]["shares"]
+            ngrams = rows[n]["ngrams"]
+            x[i, np.frombuffer(ngrams["buckets"], "<u2")] = np.frombuffer(ngrams["shares"], "<f4")
         return x
 
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
