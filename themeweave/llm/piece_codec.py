@@ -18,13 +18,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeweave.llm.piece_model import PieceModel, load_piece_model, model_path
+from themeweave.llm.piece_model import SPACE_BYTES, PieceModel, load_piece_model, model_path
 
 MODEL = "piece_bpe_32k.model"
 
 
+#: Texts given to the library together.
+TOGETHER = 64
+
+
 def source_spans(model: PieceModel, text: bytes, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of the source text that each piece covers."""
+    if model.by_word and SPACE_BYTES not in text:
+        # Only spaces change, each into one sign, and one more is put before the text.
+        ends = np.cumsum(model.plain_sizes[ids], dtype=np.int32) - 1
+        return np.maximum(ends - model.plain_sizes[ids], 0), ends
     normal, origin = model.normalise(text)
     ends = np.cumsum(model.sizes[ids])
     if len(ids) and ends[-1] != len(normal):
@@ -38,14 +46,15 @@ def encode_texts(text: Column, path: str) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         model = load_piece_model(path)
         ids, starts, ends, offsets = [], [], [], [0]
-        for value in texts:
-            plain = value.as_py() or ""
-            own = np.array(model.library.encode(plain), dtype=np.int32)
-            first, last = source_spans(model, plain.encode(), own)
-            ids.append(own)
-            starts.append(first)
-            ends.append(last)
-            offsets.append(offsets[-1] + len(own))
+        for at in range(0, len(texts), TOGETHER):
+            plain = [text or "" for text in texts.slice(at, TOGETHER).to_pylist()]
+            for text, pieces in zip(plain, model.library.encode(plain, num_threads=1)):
+                own = np.array(pieces, dtype=np.int32)
+                first, last = source_spans(model, text.encode(), own)
+                ids.append(own)
+                starts.append(first)
+                ends.append(last)
+                offsets.append(offsets[-1] + len(own))
         lists = [
             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*x, np.empty(0, np.int32)]), pa.int32()))
             for x in (ids, starts, ends)

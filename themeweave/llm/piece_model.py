@@ -13,7 +13,7 @@ import sentencepiece
 
 #: The character that stands for a space inside pieces.
 SPACE = "▁"
-_SPACE_BYTES = SPACE.encode()
+SPACE_BYTES = SPACE.encode()
 
 
 def _fields(message: bytes):
@@ -104,6 +104,10 @@ class PieceModel:
         self.sizes = np.ones(size, dtype=np.int64)
         for piece, i in self.pieces.items():
             self.sizes[i] = len(piece.encode())
+        #: The same with plain spaces.
+        self.plain_sizes = self.sizes.astype(np.int32)
+        for piece, i in self.pieces.items():
+            self.plain_sizes[i] = len(piece.replace(SPACE, " ").encode())
         # Encoding word by word is exact where spaces only ever lead a piece and the
         # normaliser leaves the text's spaces alone.
         self.by_word = (
@@ -121,7 +125,7 @@ class PieceModel:
         bytes of a replacement point to the start of what they replace.
         """
         source = np.frombuffer(text, np.uint8)
-        at = np.arange(len(text) + 1)
+        at = np.arange(len(text) + 1, dtype=np.int32)
         if self.characters and self.characters.starts:
             out, origin, done = [], [], 0
             match = self.characters.starts.search(text)
@@ -130,7 +134,7 @@ class PieceModel:
                 length, target = self.characters.longest(text, start)
                 if length:
                     out += [text[done:start], target]
-                    origin += [at[done:start], np.full(len(target), start)]
+                    origin += [at[done:start], np.full(len(target), start, np.int32)]
                     done = start + length
                     match = self.characters.starts.search(text, done)
                 else:
@@ -153,8 +157,8 @@ class PieceModel:
         if self.adds_space and len(source):
             source = np.concatenate([np.array([32], np.uint8), source])
             at = np.concatenate([at[:1], at])
-        widths = np.where(source == 32, len(_SPACE_BYTES), 1)
-        return source.tobytes().replace(b" ", _SPACE_BYTES), np.repeat(at, np.concatenate([widths, [1]]))
+        widths = np.where(source == 32, len(SPACE_BYTES), 1)
+        return source.tobytes().replace(b" ", SPACE_BYTES), np.repeat(at, np.concatenate([widths, [1]]))
 
 
 @lru_cache(maxsize=4)
