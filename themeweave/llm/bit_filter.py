@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 #: Bounds of the filter, as powers of two. A crowded filter lets more rows through to the
 #: join that follows but never loses one.
-LEAST_BITS, MOST_BITS = 12, 22
+LEAST_BITS, MOST_BITS = 12, 21
 
 
 def key_filter(keys: DataFrame, name: str, most_bits: int = MOST_BITS) -> Callable[[Column], Column]:

@@ -6,8 +6,8 @@ is always found under one anchor. Consecutive windows with the same anchor form
 
 * A range whose whole text occurs again under its anchor consists of repeated windows only.
 * A range whose anchor occurs nowhere else has none.
-* The few other ranges lie at the borders of repeated passages. Their windows are hashed
-  and counted one by one.
+* The few other ranges lie at the borders of repeated passages. They are taken apart the
+  same way with anchors that lie closer together, at last window by window.
 
 Counting is by grouped aggregates over hashes, so a passage that a third of all texts share
 is summed up in every task before anything is moved. Texts are only read again where a
@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from themeweave.llm.bit_filter import key_filter
 
 LENGTH = 400
-#: Anchors are chosen among this many places of a window. More places mean fewer ranges,
-#: and more windows to count at borders.
-PLACES = 128
+#: Anchors are chosen among this many places of a window: many for whole texts, which gives
+#: few ranges; fewer at borders; one, which makes each window its own anchor, at the last.
+PLACES = (128, 16, 1)
 #: Bytes handled together; a longer text is taken in overlapping parts.
 PART = 1 << 20
 
@@ -74,23 +74,23 @@ def _last_smallest(values: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
-def anchored_ranges(text: bytes) -> tuple[np.ndarray, ...]:
-    """``(anchor hashes, range hashes, first windows, last windows)`` of a text."""
-    found = []
-    codes = np.frombuffer(text, np.uint8)
-    for at in range(0, len(codes) - LENGTH + 1, PART):
-        part = codes[at : at + PART + LENGTH - 1]
+def anchored_ranges(text: np.ndarray, places: int) -> list[np.ndarray]:
+    """``[anchor hashes, range hashes, first windows, last windows]`` of some text."""
+    found = [[np.empty(0, np.int64)] * 4]
+    size = LENGTH - places + 1
+    for at in range(0, len(text) - LENGTH + 1, PART):
+        part = text[at : at + PART + LENGTH - 1]
         hashed = Hasher(part)
-        size = LENGTH - PLACES + 1
         starts = np.arange(len(part) - size + 1)
         pieces = hashed(starts, starts + size)
-        places = _last_smallest(pieces, PLACES)
-        first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
-        last = np.append(first[1:], len(places)) - 1
-        anchor = places[first]
+        chosen = _last_smallest(pieces, places)
+        first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+        last = np.append(first[1:], len(chosen)) - 1
+        anchor = chosen[first]
         offset = ((anchor - first) * 1000 + last - anchor + LENGTH).astype(np.uint64)
-        found.append((pieces[anchor], _mix(hashed(first, last + LENGTH) + offset * np.uint64(_BASE)), first + at, last + at))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.empty(0, t) for t in (np.uint64, np.uint64, int, int))
+        spans = _mix(hashed(first, last + LENGTH) + offset * np.uint64(_BASE))
+        found.append([pieces[anchor].view(np.int64), spans.view(np.int64), first + at, last + at])
+    return [np.concatenate(x) for x in zip(*found)]
 
 
 def _lists(columns: list[list[np.ndarray]], types: list[pa.DataType], names: list[str]) -> pa.Array:
@@ -100,68 +100,57 @@ def _lists(columns: list[list[np.ndarray]], types: list[pa.DataType], names: lis
     return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(f, t)) for f, t in zip(flat, types)], names)
 
 
-def _ranges(texts: pa.Array) -> pa.Array:
-    rows = [anchored_ranges(t.as_py() or b"") for t in texts.cast(pa.binary())]
-    columns = [[r[i].view(np.int64) if i < 2 else r[i] for r in rows] for i in range(4)]
-    return _lists(columns, [pa.int64(), pa.int64(), pa.int32(), pa.int32()], ["anchor", "span", "first", "last"])
+def _range_finder(places: int):
+    def ranges(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        """The ranges among the windows ``first`` to ``last`` of each text."""
+        columns: list[list[np.ndarray]] = [[], [], [], []]
+        for text, first, last in zip(texts.cast(pa.binary()), firsts.to_pylist(), lasts.to_pylist()):
+            codes = np.frombuffer(text.as_py(), np.uint8)
+            found = []
+            for low, high in zip(first, last):
+                *hashes, start, end = anchored_ranges(codes[low : high + LENGTH], places)
+                found.append([*hashes, start + low, end + low])
+            for column, parts in zip(columns, zip(*found)):
+                column.append(np.concatenate(parts))
+        return _lists(columns, [pa.int64(), pa.int64(), pa.int32(), pa.int32()], ["anchor", "span", "first", "last"])
 
-
-def _windows(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-    """Hashes and starts of all windows of the given ranges."""
-    hashes, starts = [], []
-    for text, first, last in zip(texts.cast(pa.binary()), firsts.to_pylist(), lasts.to_pylist()):
-        codes = np.frombuffer(text.as_py(), np.uint8)
-        own = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for low, high in zip(first, last):
-            at = np.arange(high - low + 1)
-            own[0].append(Hasher(codes[low : high + LENGTH])(at, at + LENGTH).view(np.int64))
-            own[1].append(at + low)
-        hashes.append(np.concatenate(own[0]))
-        starts.append(np.concatenate(own[1]))
-    return _lists([hashes, starts], [pa.int64(), pa.int32()], ["window", "start"])
+    return F.arrow_udf(ranges, "anchor array<bigint>, span array<bigint>, first array<int>, last array<int>")
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """``(doc_id, first, last)``: runs of windows that occur more than once."""
-    ranges = F.arrow_udf(lambda texts: _ranges(texts), "anchor array<bigint>, span array<bigint>, first array<int>, last array<int>")
-    anchors = (
-        documents.where(F.octet_length("text") >= LENGTH)
-        .select("doc_id", ranges("text").alias("r"))
-        .select("doc_id", F.inline(F.arrays_zip("r.anchor", "r.span", "r.first", "r.last")).alias("anchor", "span", "first", "last"))
-        .checkpoint()
-    )
-    spans = anchors.groupBy("anchor", "span").agg((F.count(F.lit(1)) > 1).alias("repeated")).checkpoint()
-    whole = spans.where("repeated").select("span")
-    is_whole = key_filter(whole, "span")
-    repeated = anchors.where(is_whole(F.col("span"))).join(whole, "span", "left_semi").select("doc_id", "first", "last")
-
-    # Anchors with several spans: passages that end or differ nearby. One place stands for
-    # each span, as equal spans hold equal windows.
-    split = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans")).where("spans > 1").select("anchor").checkpoint()
-    is_split = key_filter(split, "anchor")
-    borders = (
-        anchors.where(is_split(F.col("anchor")))
-        .join(split, "anchor", "left_semi")
-        .groupBy("anchor", "span")
-        .agg(F.min(F.struct("doc_id", "first", "last")).alias("place"), F.count(F.lit(1)).alias("copies"))
-        .groupBy("place.doc_id")
-        .agg(F.collect_list(F.struct("place.first", "place.last")).alias("ranges"))
-        .checkpoint()
-    )
-    is_border = key_filter(borders, "doc_id")
-    windows = F.arrow_udf(lambda t, f, g: _windows(t, f, g), "window array<bigint>, start array<int>")
-    counted = (
-        documents.where(is_border(F.col("doc_id")))
-        .select("doc_id", "text")
-        .join(borders, "doc_id")
-        .select("doc_id", windows("text", F.col("ranges.first"), F.col("ranges.last")).alias("w"))
-        .select("doc_id", F.inline(F.arrays_zip("w.window", "w.start")).alias("window", "start"))
-        .checkpoint()
-    )
-    twice = counted.groupBy("window").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("window").checkpoint()
-    is_twice = key_filter(twice, "window")
-    single = counted.where(is_twice(F.col("window"))).join(twice, "window", "left_semi")
-    return repeated.unionByName(single.select("doc_id", F.col("start").alias("first"), F.col("start").alias("last")))
+    texts = documents.where(F.octet_length("text") >= LENGTH).select("doc_id", "text")
+    last = F.octet_length("text") - LENGTH
+    searched = texts.select("*", F.array(F.lit(0)).alias("firsts"), F.array(last).alias("lasts"))
+    repeated = None
+    for places in PLACES:
+        ranges = (
+            searched.select("doc_id", _range_finder(places)("text", "firsts", "lasts").alias("r"))
+            .select("doc_id", F.inline(F.arrays_zip("r.anchor", "r.span", "r.first", "r.last")).alias("anchor", "span", "first", "last"))
+            .checkpoint()
+        )
+        met_again = ranges.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
+        maybe = key_filter(met_again, "anchor")(F.col("anchor"))
+        shared = ranges.where(maybe).join(met_again, "anchor", "left_semi").checkpoint()
+        spans = (
+            shared.groupBy("anchor", "span")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("place"))
+            .checkpoint()
+        )
+        whole = shared.join(spans.where("copies > 1").select("span"), "span", "left_semi").select("doc_id", "first", "last")
+        repeated = repeated.unionByName(whole) if repeated else whole
+        if places > 1:
+            # Passages that end or differ near an anchor give it several spans. One place
+            # stands for each span, as equal spans hold equal windows.
+            split = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+            borders = (
+                spans.join(split, "anchor", "left_semi")
+                .groupBy("place.doc_id")
+                .agg(F.collect_list("place.first").alias("firsts"), F.collect_list("place.last").alias("lasts"))
+                .checkpoint()
+            )
+            searched = texts.where(key_filter(borders, "doc_id")(F.col("doc_id"))).join(borders, "doc_id")
+    return repeated
 
 
 def _cut(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
