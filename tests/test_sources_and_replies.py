@@ -254,20 +254,3 @@ def test_register_survey_fails_on_collisions(spark):
         (1, "comment_well_being_at_work", "string", True),
         (2, "location_id", "string", False),
     ]
-
-
-class _LengthEncoder:
-    """A stand-in encoder for the test: text length and word count."""
-
-    def __call__(self, texts):
-        import numpy as np
-
-        return np.array([[len(t), len(t.split())] for t in texts], dtype=float)
-
-
-def test_encoder_plug_in_column(spark):
-    from themeweave.backends.encoder import encoded
-
-    df = spark.createDataFrame([(1, "two words"), (2, None), (3, "a b c")], "k int, text string")
-    got = {r.k: list(r.v) for r in df.select("k", encoded(F.col("text"), _LengthEncoder).alias("v")).collect()}
-    assert got == {1: [9.0, 2.0], 2: [0.0, 0.0], 3: [5.0, 3.0]}

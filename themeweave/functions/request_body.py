@@ -53,10 +53,15 @@ def _value_text(value):
     if isinstance(value, _NumberText):
         return str(value)
     if isinstance(value, str):
-        return value
+        return _whole_characters(value)
     raise TypeError("list or object in a filter value")
 
 
+def _whole_characters(text: str) -> str:
+    """``text`` with each unpaired surrogate, which JSON allows, as a replacement sign."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def parse_body(body, columns: frozenset[str]) -> tuple:
     """``(question, clauses, filter_status)`` for one body; see ``parsed_request``."""
     if body is None:
@@ -68,7 +73,7 @@ def parse_body(body, columns: frozenset[str]) -> tuple:
     if not isinstance(doc, dict):
         return None, None, "invalid_request"
     query = doc.get("query")
-    question = query if isinstance(query, str) and not isinstance(query, _NumberText) else None
+    question = _whole_characters(query) if isinstance(query, str) and not isinstance(query, _NumberText) else None
     spec = doc.get("filters")
     if spec is None:
         spec = []

@@ -124,6 +124,18 @@ def dbscan_rows(
     return members.join(labels, ["grp", "pid"]).select("grp", key, "cluster", "is_core")
 
 
+def copied_pairs(points: DataFrame, members: DataFrame, zero: DataFrame, key: str) -> DataFrame:
+    """The pairs among rows that are copies of one non-zero point, at distance 0."""
+    copied = points.where(F.col("w") > 1).join(zero, ["grp", "pid"], "left_anti").select("grp", "pid")
+    copies = members.join(copied, ["grp", "pid"])
+    return (
+        copies.alias("x")
+        .join(copies.alias("y"), ["grp", "pid"])
+        .where(F.col(f"x.{key}") < F.col(f"y.{key}"))
+        .select("grp", F.col(f"x.{key}").alias("src"), F.col(f"y.{key}").alias("dst"), F.lit(0.0).alias("distance"))
+    )
+
+
 def neighbor_pairs(
     rows: DataFrame,
     key: str,
@@ -141,17 +153,8 @@ def neighbor_pairs(
     between = pairs.join(left, ["grp", "a"]).join(right, ["grp", "b"]).select(
         "grp", F.least("ka", "kb").alias("src"), F.greatest("ka", "kb").alias("dst"), "distance"
     )
-    # Copies of one non-zero point are at distance 0 from each other; the pairs among
-    # them are part of the answer, so they are produced only for groups of copies.
     zero = facts.where(F.col("kind") == "zero").select("grp", F.col("a").alias("pid"))
-    copied = points.where(F.col("w") > 1).join(zero, ["grp", "pid"], "left_anti").select("grp", "pid")
-    copies = members.join(copied, ["grp", "pid"])
-    within = (
-        copies.alias("x")
-        .join(copies.alias("y"), ["grp", "pid"])
-        .where(F.col(f"x.{key}") < F.col(f"y.{key}"))
-        .select("grp", F.col(f"x.{key}").alias("src"), F.col(f"y.{key}").alias("dst"), F.lit(0.0).alias("distance"))
-    )
+    within = copied_pairs(points, members, zero, key)
     return between.unionByName(within)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from themeweave.operators.dbscan import collapse_copies
+from themeweave.operators.dbscan import collapse_copies, copied_pairs
 from themeweave.operators.neighbors import DEFAULT_BLOCK, neighbor_facts
 from themeweave.operators.vectors import scaled_dense, scaling_stats
 
@@ -71,11 +71,14 @@ def approximate_pairs(
         .join(stats.withColumnRenamed("grp", "table"), "table")
         .select("grp", "mu", "inv")
     )
-    facts = neighbor_facts(bucketed, bucket_stats, eps, dims, {"pair"}, block_size).checkpoint()
+    facts = neighbor_facts(bucketed, bucket_stats, eps, dims, {"pair", "zero"}, block_size).checkpoint()
     pairs = facts.where(F.col("kind") == "pair").groupBy("a", "b").agg(F.first("value").alias("distance"))
     left = members.select(F.col("pid").alias("a"), F.col(key).alias("ka"))
     right = members.select(F.col("pid").alias("b"), F.col(key).alias("kb"))
     between = pairs.join(left, "a").join(right, "b").select(
         F.least("ka", "kb").alias("src"), F.greatest("ka", "kb").alias("dst"), "distance"
     )
-    return between
+    zero = facts.where(F.col("kind") == "zero").select(
+        F.regexp_extract("grp", "^(.*)/[0-9]+$", 1).alias("grp"), F.col("a").alias("pid")
+    )
+    return between.unionByName(copied_pairs(points, members, zero.distinct(), key).drop("grp"))

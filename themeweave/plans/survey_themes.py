@@ -121,8 +121,8 @@ def theme_evidence(survey: DataFrame, spec: list[dict], min_rows: int = MIN_ROWS
     ``evidence_no, row_id, cluster, cluster_size``; a slice under ``min_rows`` gives none."""
     sliced = apply_filters(survey, spec)
     groups = large_enough(sliced.select(F.lit("").alias("grp"), "row_id"), min_rows)
-    labels = cluster_groups(survey, groups)
-    evidence = evidence_for_groups(survey, labels)
+    labels = cluster_groups(sliced, groups)
+    evidence = evidence_for_groups(sliced, labels)
     return evidence.select("evidence_no", "row_id", "cluster", "cluster_size")
 
 
@@ -136,7 +136,7 @@ def render_evidence(survey: DataFrame, spec: list[dict], min_rows: int = MIN_ROW
     """``evidence_no, row_id, row_json``: flagship evidence rows as JSON object texts."""
     evidence = theme_evidence(survey, spec, min_rows)
     content = survey_columns(survey)
-    return evidence.join(survey, "row_id").select("evidence_no", "row_id", row_json(content).alias("row_json"))
+    return evidence.join(apply_filters(survey, spec), "row_id").select("evidence_no", "row_id", row_json(content).alias("row_json"))
 
 
 def themes_per_location(survey: DataFrame, eps: float = EPS) -> DataFrame:

@@ -52,10 +52,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder; when the cluster names none, a folder inside the SQL
-    warehouse, which is shared storage wherever tables are written."""
+    """The checkpoint folder. A local session that names none uses a folder inside its SQL
+    warehouse; on a cluster the folder must be shared, so there the setting is required."""
     folder = checkpoint_dir(spark)
     if not folder:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(folder)
