@@ -24,6 +24,7 @@ from themeweave.session import require_checkpoint_dir, scratch_path
 from themeweave.sources import csv_export as _csv
 from themeweave.sources import survey as _survey
 from themeweave.sources import uploads as _uploads
+from themeweave.sources.keyed import read_keyed, write_keyed
 from themeweave.sources.tables import read_table, stream_path
 
 # The flagship slice: two markets, nursing job family.
@@ -37,6 +38,8 @@ EXAMPLE_MARKET = "Lakeshore"
 EXAMPLE_REGIONS = ["North", "East", "Nowhere"]
 # The survey view's flagship slice: English documents of three regions.
 VIEW_SPEC = [{"region": ["AMERICA", "ASIA", "EUROPE"]}, {"hl2": "en"}]
+# The name under which the landed survey is registered.
+SURVEY_TABLE = "feedback_survey"
 # Radii for the shared embedding table, whose vectors are farther apart.
 EMBEDDING_EPS = 0.6
 BORDER_EPS = 0.65
@@ -48,6 +51,13 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _stored(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
+    """``df`` written as a table of its own, spread by ``key``, and read from there."""
+    path = scratch_path(spark, "stored")
+    write_keyed(df, key, path)
+    return read_keyed(spark, path)
+
+
 def _survey_table(spark, folder):
     return _read(spark, folder, "responses")
 
@@ -84,15 +94,19 @@ def parse_quoted_lines(spark, folder):
 
 
 def parse_all_uploads(spark, folder):
-    return _uploads.parse_uploads(
+    parsed = _uploads.parse_uploads(
         _read(spark, folder, "uploads"), _read(spark, folder, "export_lines"), _read(spark, folder, "survey_headers")
     )
+    return _stored(spark, parsed, "upload_id")
 
 
 def land_survey_upload(spark, folder):
-    return _uploads.land_survey_upload(
+    landed = _uploads.land_survey_upload(
         _read(spark, folder, "uploads"), _read(spark, folder, "export_lines"), _read(spark, folder, "survey_headers")
     )
+    # Each landing has a folder of its own, so readers of the survey before it finish.
+    _uploads.write_survey(landed, scratch_path(spark, "survey"), SURVEY_TABLE)
+    return spark.table(SURVEY_TABLE)
 
 
 def write_survey_csv(spark, folder):
@@ -146,7 +160,8 @@ def parse_request_filters(spark, folder):
 
 
 def slice_requests(spark, folder):
-    return _requests.slice_requests(_read(spark, folder, "requests"), _survey_table(spark, folder))
+    slices = _requests.slice_requests(_read(spark, folder, "requests"), _survey_table(spark, folder))
+    return _stored(spark, slices, "request_id")
 
 
 def check_slices(spark, folder):
@@ -204,7 +219,9 @@ def number_evidence(spark, folder):
 
 
 def cluster_survey(spark, folder):
-    return _themes.cluster_survey(_survey_table(spark, folder))
+    path = scratch_path(spark, "clustered-survey")
+    _themes.write_clustered_survey(_survey_table(spark, folder), path)
+    return spark.read.parquet(path).select("row_id", "cluster", "is_unique")
 
 
 def theme_evidence(spark, folder):
@@ -224,7 +241,8 @@ def themes_per_location(spark, folder):
 
 
 def themes_per_request(spark, folder):
-    return _requests.themes_per_request(_read(spark, folder, "requests"), _survey_table(spark, folder))
+    evidence = _requests.themes_per_request(_read(spark, folder, "requests"), _survey_table(spark, folder))
+    return _stored(spark, evidence, "request_id")
 
 
 def cluster_request_slices(spark, folder):
@@ -264,15 +282,31 @@ def explode_insights(spark, folder):
 
 
 def answer_requests(spark, folder):
-    return _requests.answer_requests(
+    outcomes = _requests.answer_requests(
         _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
     )
+    return _stored(spark, outcomes, "request_id")
 
 
-def build_reports(spark, folder):
-    return _requests.build_reports(
+def _store_reports(spark, folder) -> str:
+    reports = _requests.build_reports(
         _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
     )
+    path = scratch_path(spark, "reports")
+    write_keyed(reports, "request_id", path)
+    return path
+
+
+def build_reports(spark, folder):
+    return read_keyed(spark, _store_reports(spark, folder))
+
+
+def reports_lookup(spark, folder, request_id: str | None = None):
+    """The stored report of one request, by default the one answered for the last question."""
+    path = _store_reports(spark, folder)
+    stored = read_keyed(spark, path)
+    wanted = request_id or _requests.latest_answered(stored, _read(spark, folder, "requests"))
+    return _requests.lookup_report(spark, path, wanted) if wanted else stored.limit(0)
 
 
 # Streams: each reads its inputs as file streams, runs until caught up, and returns
