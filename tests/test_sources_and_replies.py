@@ -1,6 +1,7 @@
 """Hand-computed cases for filters, documents, request bodies, replies and parsing."""
 
 import csv
+import glob
 import io
 import os
 import tempfile
@@ -235,6 +236,37 @@ def test_csv_round_trip_keeps_odd_values(spark):
     write_survey_csv(df, path)
     back = read_survey_csv(spark, path, survey_schema(["id", "comment_a"]))
     assert sorted(back.collect()) == sorted(df.collect())
+    written = "".join(open(f, newline="").read() for f in glob.glob(path + "/part-*"))
+    assert '3," lead",\n' in written and '4,"trail ",back\\slash\n' in written and written.startswith("row_id,id,comment_a\n")
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_quoted_fields_are_told_by_how_they_begin(spark, partitions):
+    # Made-up lines with stray quotes, open fields and doubled line ends.
+    text = {
+        "a": ["h", '1,5" pipe,x', "2,b,c", '3,"two', "", 'lines, ""q""",z', "4,e,f\r\r", '"5"th,"",', "", '6,"open,', "end"],
+        "b": ["h", '1,"', '",2', '",""', 'x",3'],
+    }
+    lines = spark.createDataFrame(
+        [(u, i, line) for u, ls in text.items() for i, line in enumerate(ls)], "upload_id string, line_no bigint, line string"
+    )
+    uploads = spark.createDataFrame([("a", "quoted"), ("b", "quoted")], "upload_id string, dialect string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {(r["upload_id"], r["line_no"]): r["fields"] for r in parse_quoted_lines(uploads, lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == {
+        ("a", 1): ["1", '5" pipe', "x"],
+        ("a", 2): ["2", "b", "c"],
+        ("a", 3): ["3", 'two\n\nlines, "q"', "z"],
+        ("a", 6): ["4", "e", "f\r"],
+        ("a", 7): ["5th", "", None],
+        ("a", 9): ["6", "open,\nend"],
+        ("b", 1): ["1", "\n", "2"],
+        ("b", 3): [',"\nx', "3"],
+    }
 
 
 def test_dedupe_keeps_first_and_counts(spark):

@@ -8,23 +8,10 @@ Backslashes are ordinary text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WRITE_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "escapeQuotes": "true",
-    "quoteAll": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-}
 _READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -42,10 +29,22 @@ _READ_OPTIONS = {
 }
 
 
+def _cell(value: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.isNull(), "").when(value.rlike(r'^$|[,"\r\n]|^\s|\s\z'), quoted).otherwise(value)
+
+
 def write_survey_csv(survey: DataFrame, path: str) -> None:
-    """Write every column as text under the quoted rules (a folder of part files)."""
-    text = survey.select(*[survey[c].cast("string").alias(c) for c in survey.columns])
-    text.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    """Write every column as text under the quoted rules into the new folder ``path``.
+
+    Every part file begins with the header line; an empty survey gives an empty file.
+    """
+    line = F.concat_ws(",", *[_cell(survey[c].cast("string")) for c in survey.columns])
+    header = F.concat_ws(",", *[_cell(F.lit(c)) for c in survey.columns])
+    # The low 33 bits of this id count the rows of a partition, and each partition is a file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = survey.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("line"))
+    lines.write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
