@@ -2,14 +2,17 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from themeweave.operators.components import connected_components
-from themeweave.operators.dbscan import dbscan_rows, neighbor_counts, neighbor_pairs
+from themeweave.operators.dbscan import collapse_shared, dbscan_members, dbscan_rows, neighbor_counts, neighbor_pairs
+from themeweave.operators.neighbors import tile_facts
 from themeweave.operators.ranking import number_within, running_total_within
 from themeweave.operators.vectors import dense_as_sparse, scaling_stats
 
@@ -183,3 +186,37 @@ def test_evidence_keeps_earliest_of_equal_rows(spark):
     assert [(r.evidence_no, r.row_id, r.cluster, r.cluster_size) for r in got] == [
         (1, 1, -1, 1), (2, 6, -1, 1), (3, 3, 0, 2), (4, 5, 1, 1),
     ]
+
+
+def test_full_tile_of_close_vectors_stays_in_bounded_memory():
+    n, dims = 4096, 384
+    vectors = 1 + 1e-3 * np.random.default_rng(1).normal(size=(n, dims))
+    points = pa.table({
+        "blk": np.zeros(n, np.int32), "nblocks": np.ones(n, np.int32), "pid": np.arange(n), "w": np.ones(n, np.int64),
+        "idx": pa.array([np.arange(dims)] * n, pa.list_(pa.int32())), "val": pa.array(list(vectors), pa.list_(pa.float64())),
+    })
+    stats = pa.table({"mu": [[0.0] * dims], "inv": [[1.0] * dims]})
+    tracemalloc.start()
+    facts = tile_facts(0.5, dims, frozenset({"deg", "zero", "link"}))(
+        (pa.scalar("g"), pa.scalar(0), pa.scalar(0)), points, stats
+    ).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 256 << 20
+    assert (facts[facts.kind == "deg"].value == n - 1).all()
+    assert (facts[facts.kind == "star"].b == 0).all() and (facts.kind == "star").sum() == n - 1
+
+
+def test_groups_that_share_rows_are_clustered_like_groups_alone(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(0, 3, size=(40, 4)).tolist()
+    rows = _rows(spark, vectors)
+    members = {"x": list(range(0, 30)), "y": list(range(10, 40)), "z": [3]}
+    groups = spark.createDataFrame([(g, k) for g, ks in members.items() for k in ks], "grp string, key bigint")
+    points, dealt = collapse_shared(groups, rows.drop("grp"), "key")
+    got = {(r.grp, r.key): r.cluster for r in dbscan_members(points, dealt, "key", 0.3, 2, 4).collect()}
+    want = {}
+    for g, ks in members.items():
+        labels, _, _ = brute_dbscan([vectors[k] for k in ks], 0.3, 2)
+        want |= {(g, k): int(label) for k, label in zip(ks, labels)}
+    assert got == want

@@ -246,7 +246,9 @@ def themes_per_request(spark, folder):
 
 
 def cluster_request_slices(spark, folder):
-    return _requests.cluster_request_slices(_read(spark, folder, "requests"), _survey_table(spark, folder))
+    path = scratch_path(spark, "clustered-slices")
+    _requests.write_clustered_slices(_read(spark, folder, "requests"), _survey_table(spark, folder), path)
+    return read_keyed(spark, path).select("request_id", "row_id", "cluster", "is_unique")
 
 
 def _view(spark, folder):

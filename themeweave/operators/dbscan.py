@@ -42,6 +42,22 @@ def collapse_copies(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return points, members
 
 
+def collapse_shared(groups: DataFrame, vectors: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``collapse_copies`` for groups that share rows: ``groups`` (``grp, <key>``) over
+    ``vectors`` (``<key>, idx, val``).
+
+    Equal vectors are merged once for all groups, so only a number per row is copied into
+    every group; the vectors themselves rejoin the distinct points of each group.
+    """
+    distinct = vectors.groupBy("idx", "val").agg(F.min(key).alias("vec")).checkpoint()
+    numbered = vectors.join(distinct, ["idx", "val"]).select(key, "vec")
+    rows = groups.join(numbered, key).select("grp", key, "vec").checkpoint()
+    counted = rows.groupBy("grp", "vec").agg(F.min(key).alias("pid"), F.count(F.lit(1)).alias("w"))
+    points = counted.join(distinct, "vec").select("grp", "pid", "w", "vec", "idx", "val").checkpoint()
+    members = rows.join(points.select("grp", "vec", "pid"), ["grp", "vec"]).select("grp", key, "pid")
+    return points.drop("vec"), members
+
+
 def dbscan_points(
     points: DataFrame,
     eps: float,
@@ -119,7 +135,19 @@ def dbscan_rows(
     block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Cluster rows ``grp, <key>, idx, val``; returns ``grp, <key>, cluster, is_core``."""
-    points, members = collapse_copies(rows, key)
+    return dbscan_members(*collapse_copies(rows, key), key, eps, min_samples, dims, block_size)
+
+
+def dbscan_members(
+    points: DataFrame,
+    members: DataFrame,
+    key: str,
+    eps: float,
+    min_samples: int,
+    dims: int,
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Cluster collapsed ``points`` and label their ``members``, as ``dbscan_rows``."""
     labels = dbscan_points(points, eps, min_samples, dims, block_size)
     return members.join(labels, ["grp", "pid"]).select("grp", key, "cluster", "is_core")
 

@@ -103,10 +103,10 @@ def _unit_scaled(dense: np.ndarray, mu: np.ndarray, inv: np.ndarray):
     return z / safe[:, None], zero
 
 
-def _forest(ids: np.ndarray, ei: np.ndarray, ej: np.ndarray) -> np.ndarray:
-    """Smallest-index representative of each node's component (union-find by hooking
-    larger roots under smaller ones, then full pointer jumping)."""
-    parent = np.arange(len(ids))
+def _forest(parent: np.ndarray, ei: np.ndarray, ej: np.ndarray) -> np.ndarray:
+    """Add edges to a forest that maps each node to the smallest of its component
+    (union-find by hooking larger roots under smaller ones, then full pointer jumping)."""
+    parent = parent.copy()
     while True:
         pi, pj = parent[ei], parent[ej]
         differ = pi != pj
@@ -127,34 +127,54 @@ def _forest(ids: np.ndarray, ei: np.ndarray, ej: np.ndarray) -> np.ndarray:
 SCREEN_MARGIN = 1e-3
 
 
-def _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, chunk: int = 1024):
-    """Index pairs within ``eps`` and their double-precision distances.
+# Rows screened and pairs measured at a time, which bound the memory of a tile however
+# many of its pairs are close.
+SCREEN_ROWS = 256
+MEASURED_PAIRS = 1 << 14
 
-    Single-precision products screen the pairs a chunk of rows at a time (on a diagonal
-    tile only the columns right of the chunk, each pair once); every pair screened
-    within ``eps + SCREEN_MARGIN`` is re-measured in double precision, so the result is
-    the exact double-precision answer at about half the cost of a double product.
+
+def _similarity(zl, zr, ii, jj) -> np.ndarray:
+    """Double-precision products of the given pairs, a bounded number at a time."""
+    out = np.empty(len(ii))
+    for at in range(0, len(ii), MEASURED_PAIRS):
+        part = slice(at, at + MEASURED_PAIRS)
+        out[part] = np.einsum("ij,ij->i", zl[ii[part]], zr[jj[part]])
+    return out
+
+
+def _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, distances):
+    """Yield index pairs within ``eps``, ``SCREEN_ROWS`` rows at a time, with their
+    distances if asked for.
+
+    Single-precision products screen the pairs (on a diagonal tile only the columns right
+    of the chunk, each pair once). Pairs within ``SCREEN_MARGIN`` of the radius, or all
+    when distances are asked for, are measured again in double precision, so the pairs
+    are those of the double-precision product.
     """
     zl32 = zl.astype(np.float32)
-    zr32 = zr.astype(np.float32)
-    cut = np.float32(1.0 - eps - SCREEN_MARGIN)
-    found_i, found_j = [], []
-    for start in range(0, len(zl32), chunk):
-        stop = min(start + chunk, len(zl32))
+    zr32 = zl32 if diagonal else zr.astype(np.float32)
+    for start in range(0, len(zl32), SCREEN_ROWS):
         first = start if diagonal else 0
-        ii, jj = np.nonzero(zl32[start:stop] @ zr32[first:].T >= cut)
-        ii = ii + start
-        jj = jj + first
+        screened = zl32[start : start + SCREEN_ROWS] @ zr32[first:].T
+        ii, jj = np.nonzero(screened >= np.float32(1.0 - eps - SCREEN_MARGIN))
+        rough = screened[ii, jj]
+        ii += start
+        jj += first
         keep = ~zero_l[ii] & ~zero_r[jj]
         if diagonal:
             keep &= jj > ii
-        found_i.append(ii[keep])
-        found_j.append(jj[keep])
-    ii = np.concatenate(found_i) if found_i else np.empty(0, np.int64)
-    jj = np.concatenate(found_j) if found_j else np.empty(0, np.int64)
-    dist = 1.0 - np.einsum("ij,ij->i", zl[ii], zr[jj])
-    keep = dist <= eps
-    return ii[keep], jj[keep], dist[keep]
+        ii, jj, rough = ii[keep], jj[keep], rough[keep]
+        if distances:
+            dist = 1.0 - _similarity(zl, zr, ii, jj)
+            keep = dist <= eps
+            dist = dist[keep]
+        else:
+            dist = None
+            keep = np.ones(len(ii), bool)
+            near = np.flatnonzero(rough <= 1.0 - eps + SCREEN_MARGIN)
+            keep[near] = 1.0 - _similarity(zl, zr, ii[near], jj[near]) <= eps
+        if keep.any():
+            yield ii[keep], jj[keep], dist
 
 
 def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
@@ -179,11 +199,15 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
             rows_r = rows_r[np.argsort(pid[rows_r], kind="stable")]
         zl, zero_l = _unit_scaled(_dense(idx, val, offsets, rows_l, dims), mu, inv)
         zr, zero_r = (zl, zero_l) if diagonal else _unit_scaled(_dense(idx, val, offsets, rows_r, dims), mu, inv)
-        ii, jj, dist = _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal)
         ids_l = pid[rows_l].astype(np.int64)
-        ids_r = pid[rows_r].astype(np.int64)
+        ids_r = ids_l if diagonal else pid[rows_r].astype(np.int64)
         w_l = weight[rows_l]
-        w_r = weight[rows_r]
+        w_r = w_l if diagonal else weight[rows_r]
+        if "core" in pts.column_names:
+            core = pts.column("core").to_numpy(zero_copy_only=False).astype(bool)
+        else:
+            core = np.ones(len(pid), bool)
+        core_l, core_r = core[rows_l], core[rows_r]
         parts = []
 
         def emit(kind, a, b, value):
@@ -200,58 +224,43 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
                 )
             )
 
-        if "pair" in want and len(ii):
-            a, b = ids_l[ii], ids_r[jj]
-            emit("pair", np.minimum(a, b), np.maximum(a, b), dist)
         if "zero" in want and diagonal and zero_l.any():
             z = ids_l[zero_l]
             emit("zero", z, z, np.zeros(len(z)))
-        if "deg" in want and len(ii):
-            if diagonal:
-                deg = np.bincount(ii, weights=w_l[jj], minlength=len(ids_l)) + np.bincount(
-                    jj, weights=w_l[ii], minlength=len(ids_l)
-                )
-                hit = deg > 0
-                emit("deg", ids_l[hit], ids_l[hit], deg[hit])
-            else:
-                deg_l = np.bincount(ii, weights=w_r[jj], minlength=len(ids_l))
-                deg_r = np.bincount(jj, weights=w_l[ii], minlength=len(ids_r))
-                hit_l, hit_r = deg_l > 0, deg_r > 0
-                emit("deg", ids_l[hit_l], ids_l[hit_l], deg_l[hit_l])
-                emit("deg", ids_r[hit_r], ids_r[hit_r], deg_r[hit_r])
-        if ("link" in want or "border" in want) and len(ii):
-            if "core" in pts.column_names:
-                core = pts.column("core").to_numpy(zero_copy_only=False).astype(bool)
-                core_l = core[rows_l]
-                core_r = core_l if diagonal else core[rows_r]
-            else:
-                core_l = np.ones(len(ids_l), bool)
-                core_r = core_l if diagonal else np.ones(len(ids_r), bool)
-            both = core_l[ii] & core_r[jj]
-            if "link" in want and both.any():
-                if diagonal:
-                    ids = ids_l
-                    ei, ej = ii[both], jj[both]
-                else:
-                    ids = np.concatenate([ids_l, ids_r])
-                    ei, ej = ii[both], jj[both] + len(ids_l)
-                order = np.argsort(ids, kind="stable")
-                rank = np.empty_like(order)
-                rank[order] = np.arange(len(order))
-                parent = _forest(ids, rank[ei], rank[ej])
-                sorted_ids = ids[order]
-                touched = np.unique(np.concatenate([rank[ei], rank[ej]]))
-                moved = touched[parent[touched] != touched]
-                # A group held in one tile has its final components here already.
-                kind = "star" if int(pts.column("nblocks")[0].as_py()) == 1 else "link"
-                emit(kind, sorted_ids[moved], sorted_ids[parent[moved]], np.zeros(len(moved)))
+
+        # Nodes of the tile's graph in order of their ids; ``rank`` maps a left row, or a
+        # right row after all left ones, to its node.
+        ids = ids_l if diagonal else np.concatenate([ids_l, ids_r])
+        right = 0 if diagonal else len(ids_l)
+        order = np.argsort(ids, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        parent = np.arange(len(ids))
+        deg = np.zeros(len(ids))
+
+        for ii, jj, dist in _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, bool(want & {"pair", "border"})):
+            if "pair" in want:
+                a, b = ids_l[ii], ids_r[jj]
+                emit("pair", np.minimum(a, b), np.maximum(a, b), dist)
+            if "deg" in want:
+                deg += np.bincount(ii, weights=w_r[jj], minlength=len(ids))
+                deg += np.bincount(jj + right, weights=w_l[ii], minlength=len(ids))
+            if "link" in want:
+                both = core_l[ii] & core_r[jj]
+                parent = _forest(parent, rank[ii[both]], rank[jj[both] + right])
             if "border" in want:
-                lb = (~core_l[ii]) & core_r[jj]
-                rb = core_l[ii] & (~core_r[jj])
-                if lb.any():
-                    emit("border", ids_l[ii[lb]], ids_r[jj[lb]], dist[lb])
-                if rb.any():
-                    emit("border", ids_r[jj[rb]], ids_l[ii[rb]], dist[rb])
+                lb = ~core_l[ii] & core_r[jj]
+                rb = core_l[ii] & ~core_r[jj]
+                emit("border", ids_l[ii[lb]], ids_r[jj[lb]], dist[lb])
+                emit("border", ids_r[jj[rb]], ids_l[ii[rb]], dist[rb])
+        if "deg" in want:
+            hit = deg > 0
+            emit("deg", ids[hit], ids[hit], deg[hit])
+        if "link" in want:
+            moved = np.flatnonzero(parent != np.arange(len(ids)))
+            # A group held in one tile has its final components here already.
+            kind = "star" if int(pts.column("nblocks")[0].as_py()) == 1 else "link"
+            emit(kind, ids[order[moved]], ids[order[parent[moved]]], np.zeros(len(moved)))
         if not parts:
             return _EMPTY
         return pa.concat_tables(parts)

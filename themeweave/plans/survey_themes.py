@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeweave.functions.comments import combine_comments, document
+from themeweave.functions.comments import document
 from themeweave.functions.rendering import row_json
-from themeweave.operators.dbscan import dbscan_rows, neighbor_counts
+from themeweave.operators.dbscan import collapse_copies, collapse_shared, dbscan_members, neighbor_counts
 from themeweave.operators.evidence import number_evidence_rows
 from themeweave.operators.filters import apply_filters
 from themeweave.operators.vectors import HASH_DIMS, densify, hashed_vector, scaled_dense, scaling_stats
@@ -27,19 +27,17 @@ MIN_SAMPLES = 2
 MIN_ROWS = 3
 
 
-def sheet_documents(survey: DataFrame) -> DataFrame:
-    """``row_id, document`` for every sheet, blank ones included."""
-    return combine_comments(survey, comment_columns(survey))
-
-
-def sheet_vectors(survey: DataFrame) -> DataFrame:
-    """``row_id, idx, val``: the hashed vector of each sheet's document, sparse.
+def sheet_vectors(survey: DataFrame, needed: DataFrame | None = None) -> DataFrame:
+    """``row_id, idx, val``: the hashed vector of each sheet's document, sparse; only of
+    the sheets in ``needed`` (``row_id``) when given.
 
     Only the documents cross to Python, spread over enough partitions to use every
     core (an export often arrives as few large row groups).
     """
     docs = survey.select("row_id", document(comment_columns(survey)).alias("document"))
     docs = spread_out(docs, "row_id")
+    if needed is not None:
+        docs = docs.join(needed, "row_id", "left_semi")
     vec = hashed_vector(F.col("document"))
     return docs.select("row_id", vec.alias("v")).select("row_id", "v.idx", "v.val")
 
@@ -59,15 +57,10 @@ def standardize_comment_vectors(survey: DataFrame) -> DataFrame:
     )
 
 
-def grouped_vectors(survey: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """``grp, row_id, idx, val``. ``groups`` (``grp, row_id``) assigns rows to groups;
-    without it the whole survey is one group."""
-    if groups is None:
-        vectors = sheet_vectors(survey).checkpoint()
-        return vectors.select(F.lit("").alias("grp"), "row_id", "idx", "val")
-    needed = survey.join(groups.select("row_id").distinct(), "row_id", "left_semi")
-    vectors = sheet_vectors(needed).checkpoint()
-    return groups.join(vectors, "row_id").select("grp", "row_id", "idx", "val")
+def whole_survey_vectors(survey: DataFrame) -> DataFrame:
+    """``grp, row_id, idx, val`` with every sheet in one group."""
+    vectors = sheet_vectors(survey).checkpoint()
+    return vectors.select(F.lit("").alias("grp"), "row_id", "idx", "val")
 
 
 def cluster_groups(
@@ -77,9 +70,14 @@ def cluster_groups(
     min_samples: int = MIN_SAMPLES,
     block_size: int = 4096,
 ) -> DataFrame:
-    """``grp, row_id, cluster, is_unique`` for every row of every group."""
-    rows = grouped_vectors(survey, groups)
-    labels = dbscan_rows(rows, "row_id", eps, min_samples, HASH_DIMS, block_size)
+    """``grp, row_id, cluster, is_unique`` for every row of every group. ``groups``
+    (``grp, row_id``) assigns rows to groups; without it the whole survey is one group."""
+    if groups is None:
+        points, members = collapse_copies(whole_survey_vectors(survey), "row_id")
+    else:
+        vectors = sheet_vectors(survey, groups.select("row_id")).checkpoint()
+        points, members = collapse_shared(groups, vectors, "row_id")
+    labels = dbscan_members(points, members, "row_id", eps, min_samples, HASH_DIMS, block_size)
     return labels.select("grp", "row_id", "cluster", (F.col("cluster") == -1).alias("is_unique"))
 
 
@@ -100,7 +98,7 @@ def write_clustered_survey(survey: DataFrame, path: str, eps: float = EPS) -> No
 
 def response_neighbor_counts(survey: DataFrame, eps: float = EPS) -> DataFrame:
     """``row_id, neighbors``: other sheets within ``eps`` after whole-survey scaling."""
-    rows = grouped_vectors(survey)
+    rows = whole_survey_vectors(survey)
     return neighbor_counts(rows, "row_id", eps, HASH_DIMS).select("row_id", "neighbors")
 
 

@@ -88,11 +88,7 @@ def compute_partitions(spark: SparkSession) -> int:
 
 
 def spread_out(df, *keys):
-    """``df`` hash-partitioned over the task slots when its scan yields fewer partitions
-    than ``compute_partitions`` (a small table stored as one row group), else unchanged.
-    Projections and filters still reach the scan below the exchange."""
-    wanted = compute_partitions(df.sparkSession)
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted, *keys) if keys else df.repartition(wanted)
-
+    """``df`` hash-partitioned over ``compute_partitions`` tasks, so that a table stored as
+    a few large row groups keeps every core busy. Projections and filters still reach the
+    scan below the exchange; nothing runs to decide."""
+    return df.repartition(compute_partitions(df.sparkSession), *keys)
