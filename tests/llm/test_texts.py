@@ -135,6 +135,15 @@ def test_identifiers_are_learned_from_their_contexts(spark):
     assert found[99]["spans"] == "identifier:15:27"
 
 
+def test_digits_are_found_however_they_are_grouped(spark):
+    # Card, phone and case numbers made up for the test.
+    texts = [(i, f"please call me +49 30 12345{i:02} today") for i in range(30)]
+    texts += [(90, "call 411 111 111 111 111 1"), (91, "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1"), (99, "please call me a1b2c3d4e5f6 today")]
+    found = by_id(personal_data.personal_data_report(spark.createDataFrame(texts, "doc_id bigint, text string")))
+    assert [(found[i]["n_card"], found[i]["spans"]) for i in (90, 91)] == [(1, "card:5:26"), (1, "card:0:31")]
+    assert found[99]["spans"] == "identifier:15:27"
+
+
 def test_repeated_text(documents, rows):
     found = by_id(repeated_text.repeated_text_report(documents))
     plain = {i: (t or "").encode() for i, t, *_ in rows}

@@ -30,8 +30,9 @@ PATTERNS = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9]++(?:[ ().-]++[0-9]++)*+",
 }
-#: What a text must hold for a pattern to be worth trying.
-HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
+#: What a text must hold for a pattern to be worth trying; every kept span holds it.
+HINTS = {"email": "@", "ip": ".", "phone": "+"}
+CARD_HINT = r"[0-9](?:[ -]?[0-9]){15}"
 IDENTIFIER = "identifier"
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 MIN_DIGITS = 6
@@ -92,7 +93,7 @@ def well_formed_spans(text: Column) -> Column:
     none = F.array().cast(f"array<{_SPAN}>")
     found = []
     for kind, pattern in PATTERNS.items():
-        hinted = text.rlike("[0-9]{4}") if HINTS[kind] is None else F.contains(text, F.lit(HINTS[kind]))
+        hinted = F.contains(text, F.lit(HINTS[kind])) if kind in HINTS else text.rlike(CARD_HINT)
         found.append(F.when(hinted, _kept(text, pattern, kind)).otherwise(none))
     return F.concat(*found)
 
@@ -103,7 +104,7 @@ def _kept(text: Column, pattern: str, kind: str) -> Column:
 
 def _long_tokens(text: Column, known: Column) -> Column:
     """Tokens with many digits that no known span touches."""
-    tokens = F.when(text.rlike(r"[0-9]{2}"), places_of(text, TOKEN, IDENTIFIER))
+    tokens = F.when(text.rlike("[0-9]"), places_of(text, TOKEN, IDENTIFIER))
     return F.filter(
         F.coalesce(tokens, F.array().cast(f"array<{_SPAN}>")),
         lambda t: (F.length(_digits(t["value"])) >= MIN_DIGITS)
