@@ -24,6 +24,15 @@ def test_near_vectors_match_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(405, len(vectors)))
 
 
+def test_every_link_of_a_large_dense_group_is_counted(spark):
+    draw = np.random.default_rng(6)
+    count = 20000
+    vectors = np.ones(8) + draw.normal(size=(count, 8)) * 0.05
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = near_vectors.link_near_vectors(table)
+    assert found.groupBy("n_links", "component_id").count().collect() == [(count - 1, 0, count)]
+
+
 def archive(version, bodies):
     """An ARC file made up for the test."""
     about = f"{version} 0 test\nURL ...\n\n".encode()

@@ -1,14 +1,13 @@
-"""Near-duplicate embeddings found by sorted projection passes.
+"""Near-duplicate embeddings found by comparing every pair.
 
-Each pass hashes every vector to the signs of random projections, put together as one
-number, and sorts by it: similar vectors share leading bits and end up close to each other.
-A vector is compared with at least ``BLOCK`` neighbours on either side by exact cosine.
-Different passes bring different pairs together; their links are united. A pair that
-several passes meet is counted in the first of them, which both vectors' places tell, so
-only counts and one link per vector leave a comparison, never the list of pairs.
+The vectors are hashed into blocks, and each pair of blocks is one tile, compared with
+matrix products: every pair of vectors meets in exactly one tile, so no link is missed
+however many neighbours a vector has. Only counts and one link per vector leave a tile,
+never the list of pairs. The work grows with the square of the number of different vectors:
+no index finds all pairs of a given cosine in many dimensions with less.
 
 Equal vectors are handled as one with a number of copies, so a vector that many rows share
-is compared once. Cosines are in double precision.
+is compared once. Cosines near the threshold are in double precision.
 
 Defined results: vectors that are null, empty, all zero or hold null or non-finite
 components link with nothing. Vectors of different lengths never link.
@@ -20,13 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from themeweave.llm.links import groups_of, local_roots
-from themeweave.operators.ranking import number_within
+from themeweave.llm.links import groups_of
+from themeweave.operators.neighbors import assign_tiles, close_pairs, merge_into_forest
+from themeweave.session import spread_out
 
-PASSES = 24
-BLOCK = 256
-BITS = 60
+#: Most vectors and most components in a block, which bound the memory of a tile.
+BLOCK_ROWS = 4096
+BLOCK_VALUES = 1 << 21
 
 
 def _dense(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -34,55 +35,33 @@ def _dense(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return chunk.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def _sort_keys(batches):
-    """``(vec_id, size, keys)``: one number of sign bits for each pass."""
-    projections: dict[int, np.ndarray] = {}
-    for batch in batches:
-        sizes = np.array(batch.column("size").to_pylist(), dtype=np.int64)
-        for size in np.unique(sizes):
-            size = int(size)
-            part = batch.filter(pa.array(sizes == size))
-            if size not in projections:
-                projections[size] = np.random.default_rng(size).normal(size=(size, PASSES * BITS))
-            signs = (_dense(part.column("embedding"), size) @ projections[size] > 0).reshape(-1, PASSES, BITS)
-            keys = signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-            offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * PASSES)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("vec_id"), part.column("size"), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
-                ["vec_id", "size", "keys"],
-            )
-
-
-def _compare_block(threshold: float):
+def _compare_tile(threshold: float):
     def compare(key, table):
-        """Links of one block: within itself and with the block before it in the order."""
-        run, block, size = (k.as_py() for k in key)
-        own = table.column("block").to_numpy() == block
+        """Links between two blocks, or within one."""
+        size, first, second = (k.as_py() for k in key)
+        table = table.sort_by("pid")
+        block = table.column("blk").to_numpy()
         vectors = _dense(table.column("embedding"), size)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        blocks = _dense(table.column("blocks"), PASSES).astype(np.int64)
-        ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
-        mine = np.flatnonzero(own)
-        row, right = np.nonzero(vectors[mine] @ vectors.T >= threshold)
-        left = mine[row]
-        once = ~own[right] | (left < right)
-        left, right = left[once], right[once]
-        for earlier in range(run):  # met before: counted there
-            fresh = np.abs(blocks[left, earlier] - blocks[right, earlier]) > 1
-            left, right = left[fresh], right[fresh]
-        links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        rank = np.argsort(np.argsort(ids))
-        root = np.sort(ids)[local_roots(rank[left], rank[right], len(ids))][rank]
+        ids, copies = table.column("pid").to_numpy(), table.column("copies").to_numpy()
+        left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+        zero = np.zeros(len(ids), bool)
+        links, root = np.zeros(len(ids)), np.arange(len(ids))
+        for i, j, _ in close_pairs(vectors[left], vectors[right], zero[left], zero[right], 1 - threshold, first == second, False):
+            a, b = left[i], right[j]
+            links += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            root = merge_into_forest(root, a, b)
         linked = np.flatnonzero(links)
-        return pa.table({"vec_id": ids[linked], "links": links[linked].astype(np.int64), "near": root[linked]})
+        return pa.table({"vec_id": ids[linked], "links": links[linked].astype(np.int64), "near": ids[root[linked]]})
 
     return compare
 
 
 def link_near_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """Per vector ``n_links`` (others found with cosine >= ``threshold``), ``component_id``
+    """Per vector ``n_links`` (others with cosine >= ``threshold``), ``component_id``
     (smallest ``vec_id`` reachable by links) and ``kept`` (it is that smallest one)."""
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    single = embeddings.schema["embedding"].dataType == T.ArrayType(T.FloatType())
+    rows = embeddings.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0))
     distinct = (
@@ -91,25 +70,13 @@ def link_near_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFram
         .select(F.col("first_id").alias("vec_id"), "copies", "embedding", F.size("embedding").alias("size"))
         .checkpoint()
     )
-    keys = distinct.select("vec_id", "size", "embedding").mapInArrow(
-        lambda batches: _sort_keys(batches), "vec_id bigint, size int, keys array<bigint>"
-    )
-    ordered = number_within(
-        keys.select("vec_id", "size", F.posexplode("keys").alias("run", "sort_key")), ["size", "run"], ["sort_key", "vec_id"], "place"
-    )
-    places = ordered.groupBy("vec_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("run", F.expr(f"place div {BLOCK}").alias("block")))), lambda x: x["block"]
-        ).alias("blocks")
-    )
-    spread = (
-        distinct.join(places, "vec_id")
-        .select("*", F.posexplode("blocks").alias("run", "block"))
-        .select("*", F.explode(F.array("block", F.col("block") + 1)).alias("at"))
-    )
+    most = F.greatest(F.lit(1), F.least(F.lit(BLOCK_ROWS), F.expr(f"{BLOCK_VALUES} div size")))
+    blocks = distinct.groupBy("size").agg(F.count(F.lit(1)).alias("n")).select("size", F.ceil(F.col("n") / most).cast("int").alias("nblocks"))
+    tiled = assign_tiles(distinct.withColumnRenamed("vec_id", "pid"), F.broadcast(blocks), "size")
     found = (
-        spread.groupBy("run", "at", "size")
-        .applyInArrow(_compare_block(threshold), "vec_id bigint, links bigint, near bigint")
+        spread_out(tiled, "size", "ti", "tj")
+        .groupBy("size", "ti", "tj")
+        .applyInArrow(_compare_tile(threshold), "vec_id bigint, links bigint, near bigint")
         .checkpoint()
     )
     groups = groups_of(found, "vec_id", "near")

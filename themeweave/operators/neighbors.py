@@ -103,7 +103,7 @@ def _unit_scaled(dense: np.ndarray, mu: np.ndarray, inv: np.ndarray):
     return z / safe[:, None], zero
 
 
-def _forest(parent: np.ndarray, ei: np.ndarray, ej: np.ndarray) -> np.ndarray:
+def merge_into_forest(parent: np.ndarray, ei: np.ndarray, ej: np.ndarray) -> np.ndarray:
     """Add edges to a forest that maps each node to the smallest of its component
     (union-find by hooking larger roots under smaller ones, then full pointer jumping)."""
     parent = parent.copy()
@@ -142,7 +142,7 @@ def _similarity(zl, zr, ii, jj) -> np.ndarray:
     return out
 
 
-def _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, distances):
+def close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, distances):
     """Yield index pairs within ``eps``, ``SCREEN_ROWS`` rows at a time, with their
     distances if asked for.
 
@@ -238,7 +238,7 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
         parent = np.arange(len(ids))
         deg = np.zeros(len(ids))
 
-        for ii, jj, dist in _close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, bool(want & {"pair", "border"})):
+        for ii, jj, dist in close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, bool(want & {"pair", "border"})):
             if "pair" in want:
                 a, b = ids_l[ii], ids_r[jj]
                 emit("pair", np.minimum(a, b), np.maximum(a, b), dist)
@@ -247,7 +247,7 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
                 deg += np.bincount(jj + right, weights=w_l[ii], minlength=len(ids))
             if "link" in want:
                 both = core_l[ii] & core_r[jj]
-                parent = _forest(parent, rank[ii[both]], rank[jj[both] + right])
+                parent = merge_into_forest(parent, rank[ii[both]], rank[jj[both] + right])
             if "border" in want:
                 lb = ~core_l[ii] & core_r[jj]
                 rb = core_l[ii] & ~core_r[jj]
