@@ -135,6 +135,16 @@ def test_identifiers_are_learned_from_their_contexts(spark):
     assert found[99]["spans"] == "identifier:15:27"
 
 
+def test_contexts_are_whole_words_however_long(spark):
+    # Phone and case numbers made up for the test.
+    texts, starts = [], {}
+    for k, before in enumerate(["see " + "long" * 9 + " " + "word" * 9 + " ", "and customer" + " " * 60 + "number" + " " * 70]):
+        texts += [(100 * k + i, f"{before}+49 30 12345{i:02} today") for i in range(30)] + [(100 * k + 99, before + "555-010-778" + str(k) + " today")]
+        starts[100 * k + 99] = len(before)
+    found = by_id(personal_data.personal_data_report(spark.createDataFrame(texts, "doc_id bigint, text string")))
+    assert {i: found[i]["spans"] for i in starts} == {i: f"identifier:{at}:{at + 12}" for i, at in starts.items()}
+
+
 def test_digits_are_found_however_they_are_grouped(spark):
     # Card, phone and case numbers made up for the test.
     texts = [(i, f"please call me +49 30 12345{i:02} today") for i in range(30)]

@@ -39,7 +39,8 @@ MIN_DIGITS = 6
 #: Different seeds that a context must precede, the trust that makes a token known, and
 #: how often contexts and tokens are scored in turn.
 MIN_SEEDS, MIN_TRUST, ROUNDS = 5, 0.8, 3
-#: Characters before a span in which its context is looked for.
+#: Characters before a span in which its context is looked for first. Only where they
+#: don't hold two whole words is all the text before the span searched.
 REACH = 48
 
 _SPAN = "struct<kind: string, start: int, end: int, value: string>"
@@ -114,9 +115,13 @@ def _long_tokens(text: Column, known: Column) -> Column:
 
 def _context(text: Column, start: Column) -> Column:
     """The two words before a place, as a number."""
-    before = F.substring(text, F.greatest(F.lit(1), start + 1 - REACH), F.least(start, F.lit(REACH)))
-    words = F.regexp_extract(F.lower(before), r"(?:^|\s)(\S+\s+\S+)\s*$", 1)
-    return F.when(words != "", F.xxhash64(F.regexp_replace(words, r"\s+", " ")))
+
+    def last_two(before: Column, edge: str) -> Column:
+        return F.regexp_extract(F.lower(before), edge + r"(\S++\s++\S++)\s*+$", 1)
+
+    near = F.when(start > REACH, last_two(F.substring(text, start + 1 - REACH, F.lit(REACH)), r"\s")).otherwise("")
+    words = let(near, lambda found: F.when(found != "", found).otherwise(last_two(F.substring(text, F.lit(1), start), r"(?:^|\s)")))
+    return let(words, lambda found: F.when(found != "", F.xxhash64(F.regexp_replace(found, r"\s+", " "))))
 
 
 def _context_counts(documents: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ def _context_counts(documents: DataFrame, contexts: DataFrame) -> DataFrame:
         ),
     )
     met = documents.select(F.explode(F.filter(pairs, passes)).alias("context"))
-    return met.join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("total"))
+    return met.groupBy("context").agg(F.count(F.lit(1)).alias("total")).join(contexts, "context")
 
 
 def _trusted_values(documents: DataFrame, seen: DataFrame) -> DataFrame:
