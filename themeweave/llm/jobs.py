@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from themeweave.llm import (
     decontamination,
+    importance_sampling,
     language_id,
     licence_scan,
     near_texts,
@@ -13,9 +15,10 @@ from themeweave.llm import (
     personal_data,
     piece_codec,
     repeated_text,
+    shards,
     token_counts,
 )
-from themeweave.session import require_checkpoint_dir
+from themeweave.session import require_checkpoint_dir, scratch_path
 from themeweave.sources.tables import read_table
 
 
@@ -67,3 +70,24 @@ def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every 400-byte string that occurs more than once."""
     return repeated_text.repeated_text_report(_read(spark, folder, "documents"))
+
+
+def resample_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of the documents that reads most like the benchmark."""
+    return importance_sampling.resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle all documents into 40 shards and list where each one stands."""
+    path = scratch_path(spark, "shards")
+    shards.write_shards(_read(spark, folder, "documents"), path)
+    text = F.col("record.text")
+    return shards.read_shards(spark, path).select(
+        "record.doc_id",
+        shards.record_bytes(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
