@@ -18,6 +18,7 @@ from themeweave.operators import dedupe as _dedupe
 from themeweave.operators import filters as _filters
 from themeweave.operators import replies as _replies
 from themeweave.plans import embedding_jobs as _emb
+from themeweave.plans import empty_slices as _empty
 from themeweave.plans import requests as _requests
 from themeweave.plans import survey_themes as _themes
 from themeweave.session import require_checkpoint_dir, scratch_path
@@ -168,6 +169,10 @@ def check_slices(spark, folder):
     return _requests.check_slices(_read(spark, folder, "requests"), _survey_table(spark, folder))
 
 
+def explain_empty_slices(spark, folder):
+    return _empty.explain_empty_slices(_read(spark, folder, "requests"), _survey_table(spark, folder))
+
+
 # Vectors and neighbours
 
 

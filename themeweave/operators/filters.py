@@ -21,7 +21,6 @@ from themeweave.sources.survey import SURVEY_COLUMNS
 Clause = tuple[str, list]
 
 
-
 def clause_predicate(column: str, values) -> Column:
     """Exact text equality with one of ``values``; an empty list matches nothing."""
     if not isinstance(values, (list, tuple)):
@@ -82,6 +81,20 @@ def request_specs(parsed: DataFrame) -> DataFrame:
     return valid.join(numbered, "spec_text").select("request_id", "spec_id", "filters")
 
 
+def clause_values(specs: DataFrame) -> DataFrame:
+    """``spec_id, n_clauses, clause_no, column, value`` for every distinct value that a clause
+    of a spec (``spec_id, filters``) allows; clauses count from 0."""
+    sized = specs.select("spec_id", F.size("filters").alias("n_clauses"), "filters")
+    clauses = sized.select("spec_id", "n_clauses", F.posexplode("filters").alias("clause_no", "clause"))
+    return clauses.select(
+        "spec_id",
+        "n_clauses",
+        "clause_no",
+        F.col("clause.column").alias("column"),
+        F.explode(F.array_distinct("clause.values")).alias("value"),
+    ).where(F.col("value").isNotNull())
+
+
 def slice_specs(survey: DataFrame, specs: DataFrame, key: str = "row_id") -> DataFrame:
     """``(spec_id, row_id)`` for every distinct spec and every survey row matching it.
 
@@ -93,15 +106,7 @@ def slice_specs(survey: DataFrame, specs: DataFrame, key: str = "row_id") -> Dat
     its measured size allows.
     """
     distinct = specs.select("spec_id", "filters").dropDuplicates(["spec_id"])
-    sized = distinct.select("spec_id", F.size("filters").alias("n_clauses"), "filters")
-    clauses = sized.select("spec_id", "n_clauses", F.posexplode("filters").alias("clause_no", "clause"))
-    values = clauses.select(
-        "spec_id",
-        "n_clauses",
-        "clause_no",
-        F.col("clause.column").alias("column"),
-        F.explode(F.array_distinct("clause.values")).alias("value"),
-    ).where(F.col("value").isNotNull())
+    values = clause_values(distinct)
 
     # Clause columns are checked against the survey's column names, so this list is
     # bounded by the schema width.
@@ -124,7 +129,7 @@ def slice_specs(survey: DataFrame, specs: DataFrame, key: str = "row_id") -> Dat
         )
         parts.append(matched)
     # All empty clause lists share one spec, so at most one id comes back here.
-    empty = [r["spec_id"] for r in sized.where(F.col("n_clauses") == 0).select("spec_id").collect()]
+    empty = [r["spec_id"] for r in distinct.where(F.size("filters") == 0).select("spec_id").collect()]
     for spec_id in empty:
         parts.append(survey.select(F.lit(spec_id).cast("bigint").alias("spec_id"), key))
     if not parts:
