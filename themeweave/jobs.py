@@ -21,6 +21,7 @@ from themeweave.plans import embedding_jobs as _emb
 from themeweave.plans import empty_slices as _empty
 from themeweave.plans import requests as _requests
 from themeweave.plans import survey_themes as _themes
+from themeweave.plans import upload_themes as _matches
 from themeweave.session import require_checkpoint_dir, scratch_path
 from themeweave.sources import csv_export as _csv
 from themeweave.sources import survey as _survey
@@ -241,6 +242,14 @@ def render_evidence(spark, folder):
     return _themes.render_evidence(_survey_table(spark, folder), FLAGSHIP_SPEC)
 
 
+def match_upload_themes(spark, folder):
+    """The newest upload's answers sorted into the themes of the registered survey."""
+    answers = _uploads.land_survey_upload(
+        _read(spark, folder, "uploads"), _read(spark, folder, "export_lines"), _read(spark, folder, "survey_headers")
+    )
+    return _matches.match_themes(answers, _survey_table(spark, folder))
+
+
 def themes_per_location(spark, folder):
     return _themes.themes_per_location(_survey_table(spark, folder))
 
