@@ -19,6 +19,7 @@ from themeweave.operators import filters as _filters
 from themeweave.operators import replies as _replies
 from themeweave.plans import embedding_jobs as _emb
 from themeweave.plans import empty_slices as _empty
+from themeweave.plans import evidence_check as _evidence
 from themeweave.plans import requests as _requests
 from themeweave.plans import survey_themes as _themes
 from themeweave.plans import upload_themes as _matches
@@ -297,6 +298,12 @@ def explode_insights(spark, folder):
     return _replies.explode_insights(_read(spark, folder, "model_replies"))
 
 
+def verify_insights(spark, folder):
+    return _evidence.verify_insights(
+        _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
+    )
+
+
 def answer_requests(spark, folder):
     outcomes = _requests.answer_requests(
         _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
