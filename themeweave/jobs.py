@@ -25,6 +25,7 @@ from themeweave.plans import survey_themes as _themes
 from themeweave.plans import upload_themes as _matches
 from themeweave.session import require_checkpoint_dir, scratch_path
 from themeweave.sources import csv_export as _csv
+from themeweave.sources import quarantine as _quarantine
 from themeweave.sources import survey as _survey
 from themeweave.sources import uploads as _uploads
 from themeweave.sources.keyed import read_keyed, write_keyed
@@ -112,6 +113,14 @@ def land_survey_upload(spark, folder):
     return spark.table(SURVEY_TABLE)
 
 
+def quarantine_upload_records(spark, folder):
+    """The damaged and doubled records; the others are stored as survey rows beside them."""
+    aside, clean = scratch_path(spark, "quarantined-records"), scratch_path(spark, "clean-records")
+    tables = [_read(spark, folder, name) for name in ("uploads", "export_lines", "survey_headers")]
+    _quarantine.part_records(*tables, quarantine=aside, clean=clean)
+    return read_keyed(spark, aside).drop("record")
+
+
 def write_survey_csv(spark, folder):
     survey = _survey_table(spark, folder)
     path = scratch_path(spark, "survey-csv")
