@@ -21,7 +21,9 @@ from themeweave.plans import embedding_jobs as _emb
 from themeweave.plans import empty_slices as _empty
 from themeweave.plans import evidence_check as _evidence
 from themeweave.plans import requests as _requests
+from themeweave.plans import service_report as _service
 from themeweave.plans import survey_themes as _themes
+from themeweave.plans import theme_profiles as _profiles
 from themeweave.plans import upload_themes as _matches
 from themeweave.session import require_checkpoint_dir, scratch_path
 from themeweave.sources import csv_export as _csv
@@ -252,6 +254,20 @@ def render_evidence(spark, folder):
     return _themes.render_evidence(_survey_table(spark, folder), FLAGSHIP_SPEC)
 
 
+def _survey_labels(survey):
+    return _themes.cluster_survey(survey).select("row_id", "cluster").checkpoint()
+
+
+def name_themes(spark, folder):
+    survey = _survey_table(spark, folder)
+    return _profiles.name_themes(survey, _survey_labels(survey))
+
+
+def profile_themes(spark, folder):
+    survey = _survey_table(spark, folder)
+    return _profiles.profile_themes(survey, _survey_labels(survey))
+
+
 def match_upload_themes(spark, folder):
     """The newest upload's answers sorted into the themes of the registered survey."""
     answers = _uploads.land_survey_upload(
@@ -320,6 +336,12 @@ def answer_requests(spark, folder):
     return _stored(spark, outcomes, "request_id")
 
 
+def daily_service_report(spark, folder):
+    return _service.daily_service_report(
+        _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
+    )
+
+
 def _store_reports(spark, folder) -> str:
     reports = _requests.build_reports(
         _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
