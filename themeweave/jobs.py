@@ -30,7 +30,7 @@ from themeweave.sources import csv_export as _csv
 from themeweave.sources import quarantine as _quarantine
 from themeweave.sources import survey as _survey
 from themeweave.sources import uploads as _uploads
-from themeweave.sources.keyed import read_keyed, write_keyed
+from themeweave.sources.keyed import new_result_path, read_keyed, stored_result, write_keyed
 from themeweave.sources.tables import read_table, stream_path
 
 # The flagship slice: two markets, nursing job family.
@@ -342,12 +342,14 @@ def daily_service_report(spark, folder):
     )
 
 
+def _report_inputs(spark, folder):
+    return [_read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")]
+
+
 def _store_reports(spark, folder) -> str:
-    reports = _requests.build_reports(
-        _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
-    )
-    path = scratch_path(spark, "reports")
-    write_keyed(reports, "request_id", path)
+    inputs = _report_inputs(spark, folder)
+    path = new_result_path(spark, "reports", inputs)
+    write_keyed(_requests.build_reports(*inputs), "request_id", path)
     return path
 
 
@@ -356,8 +358,11 @@ def build_reports(spark, folder):
 
 
 def reports_lookup(spark, folder, request_id: str | None = None):
-    """The stored report of one request, by default the one answered for the last question."""
-    path = _store_reports(spark, folder)
+    """The stored report of one request, by default the one answered for the last question.
+
+    Requests are answered only when no reports of these tables have been stored yet.
+    """
+    path = stored_result(spark, "reports", _report_inputs(spark, folder)) or _store_reports(spark, folder)
     stored = read_keyed(spark, path)
     wanted = request_id or _requests.latest_answered(stored, _read(spark, folder, "requests"))
     return _requests.lookup_report(spark, path, wanted) if wanted else stored.limit(0)
