@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from themeweave.operators import neighbors
 from themeweave.operators.components import connected_components
 from themeweave.operators.dbscan import collapse_shared, dbscan_members, dbscan_rows, neighbor_counts, neighbor_pairs
 from themeweave.operators.neighbors import tile_facts
@@ -220,3 +221,24 @@ def test_groups_that_share_rows_are_clustered_like_groups_alone(spark):
         labels, _, _ = brute_dbscan([vectors[k] for k in ks], 0.3, 2)
         want |= {(g, k): int(label) for k, label in zip(ks, labels)}
     assert got == want
+
+
+def test_large_groups_get_larger_blocks(spark):
+    sizes = {"a": 5, "b": 1200, "c": 120_000}
+    points = spark.range(sum(sizes.values())).select(
+        F.when(F.col("id") < 5, "a").when(F.col("id") < 1205, "b").otherwise("c").alias("grp")
+    )
+    assert {r[0]: r[1] for r in neighbors.block_counts(points, 100).collect()} == {"a": 1, "b": 12, "c": 120}
+
+
+def test_strips_find_every_pair_once(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(230, 6)).round(2)
+    vectors[17] = vectors[3]
+    rows = spark.createDataFrame([("g", i, list(range(6)), v) for i, v in enumerate(vectors.tolist())], "grp string, k bigint, idx array<int>, val array<double>")
+    monkeypatch.setattr(neighbors, "STRIP", 7)
+    found = [(r["src"], r["dst"]) for r in neighbor_pairs(rows, "k", 0.3, 6, block_size=40).collect()]
+    z = (vectors - vectors.mean(axis=0)) / vectors.std(axis=0)
+    z /= np.linalg.norm(z, axis=1, keepdims=True)
+    near = np.argwhere(np.triu(z @ z.T >= 0.7, 1))
+    assert sorted(found) == [tuple(p) for p in near.tolist()]

@@ -2,11 +2,12 @@
 
 A radius of 0.5 in cosine distance is a 60-degree cone, so in hundreds of dimensions
 no spatial index prunes and exact search is quadratic. The join therefore hashes the
-points of each group into blocks of about ``block_size`` and sends every point to the
-``B`` tiles ``(i, j), i <= j`` its block takes part in; each tile scales its two blocks
-with the group's statistics, normalises them and finds all pairs within the radius
-with one matrix product. Each unordered pair of points lands in exactly one tile, and
-no task ever holds more than two blocks, whatever the size of the group.
+points of each group into blocks and sends every point to the ``B`` tiles ``(i, j), i <= j``
+its block takes part in. A tile holds its two blocks as sparse vectors and takes them strip
+by strip: two strips at a time are scaled with the group's statistics, normalised and
+multiplied. Each unordered pair of points lands in exactly one tile. In large groups blocks
+grow with the square root of the group, up to ``MOST_GROWTH`` times, so a group 100 times
+larger makes 10 times the copies of a point, while a task's memory stays bounded.
 
 Tiles emit compact facts rather than raw pairs when the caller does not need pairs:
 
@@ -42,13 +43,19 @@ _EMPTY = pa.table(
     }
 )
 DEFAULT_BLOCK = 4096
+# Groups of more blocks than this get larger ones instead of as many more.
+FEW_BLOCKS = 12
+MOST_GROWTH = 16
+# Points of a block that are dense at a time.
+STRIP = 4096
 
 
 def block_counts(points: DataFrame, block_size: int, group: str = "grp") -> DataFrame:
-    """Per group the number of blocks its points are hashed into."""
-    return points.groupBy(group).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_size))).cast("int").alias("nblocks")
-    )
+    """Per group the number of blocks its points are hashed into: one for each ``block_size``
+    points up to ``FEW_BLOCKS``, then growing with the square root of the group."""
+    plain = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_size)))
+    fewer = F.greatest(plain / MOST_GROWTH, F.sqrt(plain * FEW_BLOCKS))
+    return points.groupBy(group).agg(F.least(plain, F.ceil(fewer)).cast("int").alias("nblocks"))
 
 
 def assign_tiles(points: DataFrame, sizes: DataFrame, group: str = "grp") -> DataFrame:
@@ -197,8 +204,6 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
         rows_r = rows_l if diagonal else np.flatnonzero(blk == tj)
         if not diagonal:
             rows_r = rows_r[np.argsort(pid[rows_r], kind="stable")]
-        zl, zero_l = _unit_scaled(_dense(idx, val, offsets, rows_l, dims), mu, inv)
-        zr, zero_r = (zl, zero_l) if diagonal else _unit_scaled(_dense(idx, val, offsets, rows_r, dims), mu, inv)
         ids_l = pid[rows_l].astype(np.int64)
         ids_r = ids_l if diagonal else pid[rows_r].astype(np.int64)
         w_l = weight[rows_l]
@@ -224,9 +229,20 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
                 )
             )
 
-        if "zero" in want and diagonal and zero_l.any():
-            z = ids_l[zero_l]
-            emit("zero", z, z, np.zeros(len(z)))
+        def unit(rows):
+            return _unit_scaled(_dense(idx, val, offsets, rows, dims), mu, inv)
+
+        def strip_pairs(distances):
+            for i in range(0, len(rows_l), STRIP):
+                zl, zero_l = unit(rows_l[i : i + STRIP])
+                if "zero" in want and diagonal and zero_l.any():
+                    z = ids_l[i : i + STRIP][zero_l]
+                    emit("zero", z, z, np.zeros(len(z)))
+                for j in range(i if diagonal else 0, len(rows_r), STRIP):
+                    same = diagonal and i == j
+                    zr, zero_r = (zl, zero_l) if same else unit(rows_r[j : j + STRIP])
+                    for ii, jj, dist in close_pairs(zl, zr, zero_l, zero_r, eps, same, distances):
+                        yield ii + i, jj + j, dist
 
         # Nodes of the tile's graph in order of their ids; ``rank`` maps a left row, or a
         # right row after all left ones, to its node.
@@ -238,7 +254,7 @@ def tile_facts(eps: float, dims: int, want: frozenset, min_samples: int = 2):
         parent = np.arange(len(ids))
         deg = np.zeros(len(ids))
 
-        for ii, jj, dist in close_pairs(zl, zr, zero_l, zero_r, eps, diagonal, bool(want & {"pair", "border"})):
+        for ii, jj, dist in strip_pairs(bool(want & {"pair", "border"})):
             if "pair" in want:
                 a, b = ids_l[ii], ids_r[jj]
                 emit("pair", np.minimum(a, b), np.maximum(a, b), dist)

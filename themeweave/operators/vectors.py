@@ -29,31 +29,10 @@ SPARSE_TYPE = T.StructType(
 )
 
 
-def token_hashes(text: Column) -> Column:
-    """Per token of the lower-cased text split on single spaces (empty tokens dropped):
-    the first 8 hex digits of its MD5 read as an integer, as a JVM expression."""
-    tokens = F.filter(F.split(F.lower(text), " ", -1), lambda t: t != "")
-    return F.transform(tokens, lambda t: F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"))
-
-
 def _token_code(token: str) -> int:
     return int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16)
 
 
-def _sparse_from_text(text, dims: int, cache: dict) -> tuple[np.ndarray, np.ndarray]:
-    """One document's sparse hashed vector (reference implementation of ``_hash_batch``)."""
-    if text is None:
-        return np.empty(0, np.int32), np.empty(0, np.float64)
-    codes = []
-    for token in text.lower().split(" "):
-        if token:
-            code = cache.get(token)
-            if code is None:
-                code = cache[token] = _token_code(token)
-            codes.append(code)
-    return _sparse_from_hashes(np.asarray(codes, dtype=np.int64), dims)
-
-
 def _hash_batch(texts: pd.Series, dims: int) -> pd.DataFrame:
     """Sparse hashed vectors of a batch of documents.
 
@@ -83,20 +62,6 @@ def _hash_batch(texts: pd.Series, dims: int) -> pd.DataFrame:
     return pd.DataFrame({"idx": idx, "val": val})
 
 
-def _sparse_from_hashes(hashes: np.ndarray, dims: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(hashes) == 0:
-        return np.empty(0, np.int32), np.empty(0, np.float64)
-    h = np.asarray(hashes, dtype=np.int64)
-    signs = np.where(h < 2**31, 1.0, -1.0)
-    dense = np.bincount(h % dims, weights=signs, minlength=dims)
-    idx = np.flatnonzero(dense)
-    val = dense[idx]
-    norm = np.sqrt(np.dot(val, val))
-    if norm > 0:
-        val = val / norm
-    return idx.astype(np.int32), val
-
-
 def hashed_vector(text: Column, dims: int = HASH_DIMS) -> Column:
     """Signed feature-hashing bag of words (Weinberger et al., 2009), unit length.
 
@@ -180,46 +145,37 @@ def _partial_moments(dims: int):
     return run
 
 
+STATS_SCHEMA = "grp string, n double, mu array<double>, inv array<double>"
+
+
+def _merge_moments(key, partial):
+    """One row of statistics from a group's partial moments: the total mean first, then the
+    squared deviations within and between the parts."""
+    n = partial.column("n").to_numpy()
+    mean, m2 = (np.stack(partial.column(name).to_numpy()) for name in ("mean", "m2"))
+    total = n.sum()
+    mu = (n @ mean) / total
+    deviation = np.sqrt((m2.sum(axis=0) + n @ (mean - mu) ** 2) / total)
+    constant = deviation < MIN_DEVIATION
+    inv = np.where(constant, 0.0, 1.0 / np.where(constant, 1.0, deviation))
+    return pa.table(
+        {"grp": pa.array([key[0].as_py()], pa.string()), "n": [total], "mu": [mu.tolist()], "inv": [inv.tolist()]}
+    )
+
+
 def scaling_stats(points: DataFrame, dims: int, group: str = "grp", weight: str = "w") -> DataFrame:
     """Per group: ``n`` rows, and per dimension the mean ``mu`` and the multiplier
     ``inv`` (1 / population deviation, or 0 where the deviation is below 1e-12).
 
     ``points`` carries sparse ``idx``/``val`` and a row ``weight`` (copies collapsed
-    into one point). Partitions reduce their rows to per-group moments; the partial
-    moments (one row per partition and group) are combined exactly with the parallel
-    formula: total mean first, then within- plus between-partition squared deviations.
+    into one point). Partitions reduce their rows to one row of moments per group, and only
+    those rows meet in the task that merges a group.
     """
     partial = points.select(
         F.col(group).alias("grp"), F.col(weight).alias("w"), "idx", "val"
     ).mapInPandas(_partial_moments(dims), MOMENTS_SCHEMA)
-    cells = partial.select(
-        "grp", "n", F.posexplode(F.arrays_zip("mean", "m2")).alias("d", "c")
-    ).select("grp", "d", "n", F.col("c.mean").alias("mean"), F.col("c.m2").alias("m2"))
-    totals = cells.groupBy("grp", "d").agg(
-        F.sum("n").alias("total"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mu")
-    )
-    spread = (
-        cells.join(totals, ["grp", "d"])
-        .groupBy("grp", "d")
-        .agg(
-            F.first("total").alias("total"),
-            F.first("mu").alias("mu"),
-            (F.sum("m2") + F.sum(F.col("n") * (F.col("mean") - F.col("mu")) ** 2)).alias("m2"),
-        )
-        .select("grp", "d", "total", "mu", F.sqrt(F.col("m2") / F.col("total")).alias("sd"))
-    )
-    stats = spread.groupBy("grp").agg(
-        F.first("total").alias("n"),
-        F.array_sort(F.collect_list(F.struct("d", "mu", "sd"))).alias("cells"),
-    )
-    return stats.select(
-        F.col("grp").alias(group),
-        "n",
-        F.transform("cells", lambda c: c["mu"]).alias("mu"),
-        F.transform(
-            "cells", lambda c: F.when(c["sd"] < MIN_DEVIATION, F.lit(0.0)).otherwise(1.0 / c["sd"])
-        ).alias("inv"),
-    )
+    stats = partial.groupBy("grp").applyInArrow(_merge_moments, STATS_SCHEMA)
+    return stats.select(F.col("grp").alias(group), "n", "mu", "inv")
 
 
 def scaled_dense(idx: Column, val: Column, mu: Column, inv: Column, dims: int) -> Column:
