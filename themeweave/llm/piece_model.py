@@ -100,6 +100,8 @@ class PieceModel:
             for i in range(size)
             if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))
         }
+        #: The ids as decimal texts.
+        self.numbers = [str(i) for i in range(size)]
         #: UTF-8 length of what each id stands for in the normalised text.
         self.sizes = np.ones(size, dtype=np.int64)
         for piece, i in self.pieces.items():
