@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from themeweave.llm.bit_filter import key_filter
+
 #: The HTTP header by which a crawler numbers its captures.
 NUMBER_HEADER = "X-Record-Number"
 HEADER_FIELDS = {b"1": 5, b"2": 10}
@@ -137,8 +139,13 @@ def mark_revisits(records: DataFrame) -> DataFrame:
         .select("payload_digest", "first_no")
         .checkpoint()
     )
-    joined = records.join(first, "payload_digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("first_no") < F.col("record_no"), F.col("first_no"))).drop("first_no")
+    # Only payloads that may have a copy are shuffled to find its number.
+    passes = key_filter(first.select(F.xxhash64("payload_digest").alias("key")), "key")
+    shared = F.coalesce(passes(F.xxhash64("payload_digest")), F.lit(False))
+    joined = records.where(shared).join(first, "payload_digest", "left")
+    refers_to = F.when(F.col("first_no") < F.col("record_no"), F.col("first_no"))
+    single = records.where(~shared).withColumn("refers_to", F.lit(None).cast("bigint"))
+    return joined.withColumn("refers_to", refers_to).drop("first_no").unionByName(single)
 
 
 def _record_text(revisit: Column) -> Column:
