@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,23 @@ def local_roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
             return root
 
 
+def _contract(batches):
+    """The links of one partition as stars around the smallest node of each connected piece."""
+    parts = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
+    if parts:
+        left, right = (np.concatenate(side) for side in zip(*parts))
+        nodes, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+        root = local_roots(at[: len(left)], at[len(left) :], len(nodes))
+        moved = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_pydict({"u": nodes[root[moved]], "v": nodes[moved]})
+
+
 def groups_of(links: DataFrame, left: str, right: str) -> DataFrame:
-    """``(node, root)`` for every linked node; the root is the smallest node of its group."""
-    edges = links.select(F.lit("").alias("grp"), F.col(left).alias("u"), F.col(right).alias("v"))
-    return star_components(edges).select("node", "root")
+    """``(node, root)`` for every linked node; the root is the smallest node of its group.
+
+    ``right`` should have few links for each node. Links are first contracted within
+    partitions by it, which saves most of the rounds over all links.
+    """
+    edges = links.select(F.col(left).alias("u"), F.col(right).alias("v")).repartition("v")
+    edges = edges.mapInArrow(_contract, "u bigint, v bigint")
+    return star_components(edges.select(F.lit("").alias("grp"), "u", "v")).select("node", "root")
