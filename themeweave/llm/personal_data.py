@@ -151,7 +151,8 @@ def _trusted_values(documents: DataFrame, seen: DataFrame) -> DataFrame:
         .checkpoint()
     )
     supported = graph.where("seed").groupBy("context").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    supported = supported.select("context").checkpoint()
+    # Only a context that also announces unknown values can teach any.
+    supported = supported.select("context").join(graph.where("not seed"), "context", "left_semi").checkpoint()
     totals = _context_counts(documents, supported)
     graph = graph.join(totals, "context").checkpoint()
     known = graph.withColumn("belief", F.col("seed").cast("double"))
@@ -233,12 +234,16 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """The documents with personal data masked in ``text``; other columns stay."""
-    more = find_personal_data(documents).where(F.size("more") > 0).select(F.col("doc_id").alias("_id"), "more").checkpoint()
-    touched = F.coalesce(key_filter(more, "_id")(F.col("doc_id")), F.lit(False))
-    own = documents.withColumn("_base", well_formed_spans(F.col("text")))
-    plain = own.where(~touched).withColumn("text", _masked(F.col("text"), F.col("_base")))
-    joined = own.where(touched).join(more, F.col("doc_id") == F.col("_id"), "left")
-    every = F.concat("_base", F.coalesce("more", F.array().cast(f"array<{_SPAN}>")))
-    masked = joined.withColumn("text", _masked(F.col("text"), every))
-    return plain.select(documents.columns).unionByName(masked.select(documents.columns))
+    """The documents with personal data masked in ``text``; other columns, whatever their
+    names, stay as they are. A null text stays null."""
+    more = find_personal_data(documents).where(F.size("more") > 0).select(F.col("doc_id").alias("id"), "more").checkpoint()
+    touched = F.coalesce(key_filter(more, "id")(F.col("doc_id")), F.lit(False))
+    # The row travels as one value, so that no column of it can clash with the spans.
+    own = documents.select(
+        F.struct("*").alias("row"), F.col("text").alias("text"), well_formed_spans(F.col("text")).alias("base"), touched.alias("touched")
+    )
+    plain = own.where("not touched").select("row", _masked(F.col("text"), F.col("base")).alias("masked"))
+    every = F.concat("base", F.coalesce("more", F.array().cast(f"array<{_SPAN}>")))
+    joined = own.where("touched").join(more, F.col("row.doc_id") == F.col("id"), "left")
+    masked = plain.unionByName(joined.select("row", _masked(F.col("text"), every).alias("masked")))
+    return masked.select(*[F.col("masked" if c == "text" else f"row.`{c}`").alias(c) for c in documents.columns])
