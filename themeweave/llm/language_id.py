@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most documents that are learned from, for each language, and most languages (the most
-#: frequent ones). Together they bound what the training gathers.
+#: Most documents that are learned from, for each language. The more languages there are and
+#: the longer their texts, the fewer each one gets, so that all of them together stay near
+#: ``SAMPLE_BYTES``, which is what the task that trains the model holds.
 SAMPLE_PER_LANGUAGE = 500
-MAX_LANGUAGES = 64
+SAMPLE_BYTES = 160 << 20
 BUCKETS = 1 << 15
 SIZES = (2, 3, 4)
 DIMENSIONS = 16
@@ -114,30 +115,55 @@ def _bucket_shares(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("buckets", pa.binary()), ("shares", pa.binary())]))
 
 
-def labelled_sample(labelled: DataFrame) -> list:
-    """Up to about ``SAMPLE_PER_LANGUAGE`` hashed texts of each language, chosen by a hash
-    of the id, so the same rows come out of every run."""
+def labelled_sample(labelled: DataFrame) -> DataFrame:
+    """``doc_id, lang, buckets, shares``: hashed texts of every language, chosen by a hash of
+    the id, so the same rows come out of every run."""
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    # A text has at most this many different n-grams; each takes six bytes.
+    widest = F.least(F.lit(BUCKETS), F.octet_length("text") * len(SIZES))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), F.avg(widest * 6).alias("each")).collect()
     if not sizes:
-        return []
+        return labelled.select("doc_id", "lang", F.lit(b"").alias("buckets"), F.lit(b"").alias("shares"))
     span = 1 << 30
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(span))
-    chosen = F.lit(False)
+    limits = []
     for row in sizes:
-        most = min(span, span * SAMPLE_PER_LANGUAGE // row["count"])
-        chosen = chosen | ((F.col("lang") == row["lang"]) & (drawn < most))
+        most = max(1, min(SAMPLE_PER_LANGUAGE, int(SAMPLE_BYTES / len(sizes) / max(1.0, row["each"]))))
+        limits += [F.lit(row["lang"]), F.lit(min(span, -(-span * most // row["texts"])))]
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(span)) < F.create_map(*limits)[F.col("lang")]
     shares = F.arrow_udf(lambda texts: _bucket_shares(texts), "buckets binary, shares binary")
-    sample = labelled.where(chosen).select("doc_id", "lang", shares("text").alias("ngrams"))
-    return sorted(sample.collect(), key=lambda row: row["doc_id"])
+    return labelled.where(chosen).select("doc_id", "lang", shares("text").alias("ngrams")).select("doc_id", "lang", "ngrams.*")
+
+
+_MODEL = pa.schema(
+    [("languages", pa.list_(pa.string())), ("scores", pa.binary()), ("bias", pa.binary()), ("temperature", pa.float64()), ("threshold", pa.float64())]
+)
 
 
 def train(labelled: DataFrame, seed: int = 7) -> LanguageModel:
-    """Fit a model to the ``text`` and ``lang`` of a bounded sample of ``labelled``."""
-    rows = [r for r in labelled_sample(labelled) if r["ngrams"]["buckets"]]
-    languages = sorted({r["lang"] for r in rows})
-    if not rows:
+    """Fit a model to the ``text`` and ``lang`` of a bounded sample of ``labelled``.
+
+    The sample meets in one task; the driver receives the finished model.
+    """
+
+    def fit_sample(batches):
+        rows = [row for batch in batches for row in batch.to_pylist() if row["buckets"]]
+        if rows:
+            model = _fit(sorted(rows, key=lambda row: (row["doc_id"] is None, row["doc_id"])), seed)
+            fitted = [model.languages, model.scores.astype("<f4").tobytes(), model.bias.astype("<f8").tobytes(), model.temperature, model.threshold]
+            yield pa.RecordBatch.from_pylist([dict(zip(_MODEL.names, fitted))], _MODEL)
+
+    fitted = labelled_sample(labelled).repartition(1).mapInArrow(
+        fit_sample, "languages array<string>, scores binary, bias binary, temperature double, threshold double"
+    )
+    row = next(iter(fitted.collect()), None)
+    if row is None:
         return LanguageModel([UNDETERMINED], np.zeros((1, BUCKETS), np.float32), np.zeros(1))
+    scores = np.frombuffer(row["scores"], "<f4").reshape(-1, BUCKETS)
+    return LanguageModel(row["languages"], scores, np.frombuffer(row["bias"]), row["temperature"], row["threshold"])
+
+
+def _fit(rows: list[dict], seed: int) -> LanguageModel:
+    languages = sorted({r["lang"] for r in rows})
     random = np.random.default_rng(seed)
     order = random.permutation(len(rows))
     held, used = order[: len(rows) // 5], order[len(rows) // 5 :]
@@ -146,8 +172,7 @@ def train(labelled: DataFrame, seed: int = 7) -> LanguageModel:
     def dense(numbers):
         x = np.zeros((len(numbers), BUCKETS), np.float32)
         for i, n in enumerate(numbers):
-            ngrams = rows[n]["ngrams"]
-            x[i, np.frombuffer(ngrams["buckets"], "<u2")] = np.frombuffer(ngrams["shares"], "<f4")
+            x[i, np.frombuffer(rows[n]["buckets"], "<u2")] = np.frombuffer(rows[n]["shares"], "<f4")
         return x
 
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
