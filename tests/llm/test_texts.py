@@ -175,6 +175,40 @@ def test_language_of_held_out_texts(spark):
     assert (named[900]["lang_pred"], named[901]["lang_pred"], named[902]["lang_pred"]) == ("und", "und", "en")
 
 
+def test_rare_ones_of_a_hundred_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_BYTES", 30 << 20)
+    draw = random.Random(2)
+    syllables = [a + b for a in "bdfgklmnprstvwz" for b in "aeiou"]
+    own = [draw.sample(syllables, 6) for _ in range(100)]
+    rows = []
+    for language in range(100):
+        for _ in range(240 if language < 5 else 30):
+            text = " ".join("".join(draw.choices(own[language], k=3)) for _ in range(80))
+            rows.append((len(rows), text, f"x{language:02}"))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    sample = language_id.labelled_sample(table).selectExpr("count(distinct lang)", "sum(octet_length(buckets) + octet_length(shares))").first()
+    assert sample[0] == 100 and sample[1] < 30 << 20
+    named = by_id(language_id.identify_languages(table))
+    rare = [named[i]["lang_pred"] == lang for i, _, lang in rows if named[i]["held_out"] and lang > "x04"]
+    assert sum(rare) > 0.95 * len(rare)
+
+
+def test_columns_of_any_name_are_kept(spark):
+    rows = [(1, "mail a@b.example", "m", 5, "b", "p"), (2, None, None, None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, more string, _id int, _base string, `odd.name` string")
+    masked = by_id(personal_data.mask_personal_data(table))
+    assert tuple(masked[1]) == (1, "mail [EMAIL]", "m", 5, "b", "p") and tuple(masked[2]) == rows[1]
+    encoded = piece_codec.encode_documents(table.withColumnRenamed("more", "pieces"))
+    assert encoded.columns == ["doc_id", "text", "_id", "_base", "odd.name", "pieces"]
+    assert by_id(encoded)[2]["pieces"] == ([], [], [])
+
+
+def test_a_licence_is_named_only_by_all_its_words():
+    automaton = licence_scan.LicenceAutomaton({"isc": licence_scan.LICENCE_NOTICES["isc"]}, {"general public license": "gpl"})
+    assert automaton.scan(b"under the public license of")[1] == []
+    assert automaton.scan(b"under the general public license of")[1] == [("gpl", 2, 4)]
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")

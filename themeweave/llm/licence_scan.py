@@ -151,7 +151,8 @@ class LicenceAutomaton:
             if before >= MIN_PIECE and length <= before:
                 pieces.append((at - before, at - 1, states[before_state].notices))
             for size, label in states[state].names:
-                names.append((label, at - size + 1, at))
+                if length >= size:  # a state also stands for shorter endings of its name
+                    names.append((label, at - size + 1, at))
         if length >= MIN_PIECE:
             end = offset + len(ids) - 1
             pieces.append((end - length + 1, end, states[state].notices))
