@@ -44,22 +44,22 @@ def write_shards(
     )
     count, size = keyed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     buckets = max(1, math.ceil(size / bucket_bytes))
-    scattered = keyed.select(F.pmod("hash", F.lit(buckets)).alias("bucket"), "hash", "record")
+    scattered = keyed.select(F.pmod("hash", F.lit(buckets)).cast("int").alias("bucket"), "hash", "record")
 
     filled = scattered.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
     starts = running_total_within(filled, [], ["bucket"], "rows", "upto").select(
         "bucket", (F.col("upto") - F.col("rows")).alias("start")
     )
-    # Collected in sorted order, so that the shuffle starts from the same one every time.
+    # Each task gets one bucket, and with it a row that says where the bucket starts. Records
+    # are collected in sorted order, so that the shuffle begins with the same one every time.
     gathered = (
-        scattered.repartition(buckets, "bucket")
+        scattered.unionByName(starts, allowMissingColumns=True)
+        .repartitionById(buckets, F.col("bucket"))
         .sortWithinPartitions("bucket", "hash")
         .groupBy("bucket")
-        .agg(F.collect_list("record").alias("records"))
-    )
-    shuffled = gathered.join(starts, "bucket").select(
-        "start", F.posexplode(F.shuffle("records", seed)).alias("within", "record")
+        .agg(F.max("start").alias("start"), F.collect_list("record").alias("records"))
     )
+    shuffled = gathered.select("start", F.posexplode(F.shuffle("records", seed)).alias("within", "record"))
     place = F.col("start") + F.col("within")
     # Shard s holds the places from floor(s * count / shards) on.
     placed = shuffled.select(place.alias("place"), "record").withColumn(
