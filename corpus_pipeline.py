@@ -3,6 +3,9 @@
 Each stage takes all documents that the one before it kept and returns those it keeps, with
 their own columns; the last adds the encoded pieces. ``run`` writes every stage's result
 and reads it again, so a lost executor costs the current stage only.
+
+Documents whose text is null, empty or without letters have no language and go with the first
+stage. Columns beside ``text`` are kept as they are, but ``n_chars`` follows the masked text.
 """
 
 from __future__ import annotations
