@@ -39,6 +39,9 @@ MIN_DIGITS = 6
 #: Different seeds that a context must precede, the trust that makes a token known, and
 #: how often contexts and tokens are scored in turn.
 MIN_SEEDS, MIN_TRUST, ROUNDS = 5, 0.8, 3
+#: Only every so many words are looked at to find contexts that stand before too many
+#: other words ever to make a value known; the rest are then counted in full.
+STRIDE = 8
 #: Characters before a span in which its context is looked for first. Only where they
 #: don't hold two whole words is all the text before the span searched.
 REACH = 48
@@ -124,14 +127,15 @@ def _context(text: Column, start: Column) -> Column:
     return let(words, lambda found: F.when(found != "", F.xxhash64(F.regexp_replace(found, r"\s+", " "))))
 
 
-def _context_counts(documents: DataFrame, contexts: DataFrame) -> DataFrame:
-    """How often each context stands in the corpus, whatever follows."""
+def _context_counts(documents: DataFrame, contexts: DataFrame, stride: int = 1) -> DataFrame:
+    """How often each context stands in the corpus, whatever follows; with a ``stride``,
+    how often it starts at every so many words of a text."""
     passes = key_filter(contexts, "context")
     words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
     pairs = let(
         words,
         lambda w: F.transform(
-            F.when(F.size(w) > 2, F.sequence(F.lit(0), F.size(w) - 3)).otherwise(F.array().cast("array<int>")),
+            F.when(F.size(w) > 2, F.sequence(F.lit(0), F.size(w) - 3, F.lit(stride))).otherwise(F.array().cast("array<int>")),
             lambda i: F.xxhash64(F.concat_ws(" ", F.get(w, i), F.get(w, i + 1))),
         ),
     )
@@ -139,6 +143,25 @@ def _context_counts(documents: DataFrame, contexts: DataFrame) -> DataFrame:
     return met.groupBy("context").agg(F.count(F.lit(1)).alias("total")).join(contexts, "context")
 
 
+def _belief(trusts: Column) -> Column:
+    """How surely a value is an identifier, given the trust in each of its contexts."""
+    return 1 - F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - trusts))))
+
+
+def _promising_contexts(documents: DataFrame, graph: DataFrame) -> DataFrame:
+    """The contexts of all values that can become known at all.
+
+    Some places of a context are never more than all of them, so they limit the trust in
+    it from above, and a value that falls short even with the limits is never learned.
+    """
+    spans = graph.groupBy("context").agg(F.sum("times").alias("spans"))
+    some = _context_counts(documents, spans.select("context"), STRIDE)
+    limits = spans.join(some, "context", "left").select("context", (F.col("spans") / F.coalesce("total", F.lit(1))).alias("limit"))
+    within = graph.where("not seed").join(limits, "context")
+    possible = within.groupBy("value").agg(_belief(F.col("limit")).alias("most")).where(F.col("most") >= MIN_TRUST - 1e-6)
+    return within.join(possible, "value", "left_semi").select("context").distinct()
+
+
 def _trusted_values(documents: DataFrame, seen: DataFrame) -> DataFrame:
     """Values without a form of their own that trusted contexts make known.
 
@@ -152,8 +175,9 @@ def _trusted_values(documents: DataFrame, seen: DataFrame) -> DataFrame:
     )
     supported = graph.where("seed").groupBy("context").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
     # Only a context that also announces unknown values can teach any.
-    supported = supported.select("context").join(graph.where("not seed"), "context", "left_semi").checkpoint()
-    totals = _context_counts(documents, supported)
+    supported = supported.select("context").join(graph.where("not seed"), "context", "left_semi")
+    graph = graph.join(supported, "context", "left_semi").checkpoint()
+    totals = _context_counts(documents, _promising_contexts(documents, graph).checkpoint())
     graph = graph.join(totals, "context").checkpoint()
     known = graph.withColumn("belief", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
@@ -162,7 +186,7 @@ def _trusted_values(documents: DataFrame, seen: DataFrame) -> DataFrame:
             graph.where("not seed")
             .join(trust, "context")
             .groupBy("value")
-            .agg((1 - F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("trust")))))).alias("new"))
+            .agg(_belief(F.col("trust")).alias("new"))
             .where(F.col("new") >= MIN_TRUST)
             .checkpoint()
         )
