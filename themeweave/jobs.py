@@ -25,7 +25,8 @@ from themeweave.plans import service_report as _service
 from themeweave.plans import survey_themes as _themes
 from themeweave.plans import theme_profiles as _profiles
 from themeweave.plans import upload_themes as _matches
-from themeweave.session import require_checkpoint_dir, scratch_path
+from themeweave.plans import vector_store as _vectors
+from themeweave.session import keyed_path, require_checkpoint_dir, scratch_path
 from themeweave.sources import csv_export as _csv
 from themeweave.sources import quarantine as _quarantine
 from themeweave.sources import survey as _survey
@@ -193,6 +194,13 @@ def embed_comments_hashed(spark, folder):
     return _themes.embed_comments_hashed(_survey_table(spark, folder))
 
 
+def refresh_vector_store(spark, folder):
+    """The vectors of all answers so far; each folder of tables has a store of its own."""
+    tables = [_read(spark, folder, name) for name in ("uploads", "export_lines", "survey_headers")]
+    store = keyed_path(spark, "comment-vectors", folder)
+    return _vectors.refresh_vector_store(_survey_table(spark, folder), _uploads.parse_uploads(*tables), tables[0], store)
+
+
 def standardize_comment_vectors(spark, folder):
     return _themes.standardize_comment_vectors(_survey_table(spark, folder))
 

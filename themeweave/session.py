@@ -70,6 +70,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def keyed_path(spark: SparkSession, name: str, key: str) -> str:
+    """The folder under the checkpoint folder where later runs with the same ``key`` find
+    what a job keeps under ``name``."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, key.rstrip('/')).hex}"
+
+
 def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
     """Point ``spark.checkpoint.dir`` at ``folder`` only when the session has none."""
     current = checkpoint_dir(spark)
