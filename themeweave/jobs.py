@@ -17,6 +17,7 @@ from themeweave.functions.rendering import row_json
 from themeweave.operators import dedupe as _dedupe
 from themeweave.operators import filters as _filters
 from themeweave.operators import replies as _replies
+from themeweave.plans import common_comments as _common
 from themeweave.plans import embedding_jobs as _emb
 from themeweave.plans import empty_slices as _empty
 from themeweave.plans import evidence_check as _evidence
@@ -150,6 +151,10 @@ def combine_comments(spark, folder):
     return _combine(survey, _survey.comment_columns(survey))
 
 
+def common_comments(spark, folder):
+    return _common.common_comments(_survey_table(spark, folder))
+
+
 def render_rows(spark, folder):
     survey = _survey_table(spark, folder)
     return survey.select("row_id", row_json(_survey.survey_columns(survey)).alias("row_json"))
