@@ -33,6 +33,29 @@ def test_every_link_of_a_large_dense_group_is_counted(spark):
     assert found.groupBy("n_links", "component_id").count().collect() == [(count - 1, 0, count)]
 
 
+def test_sorted_passes_meet_lone_pairs_and_dense_runs(spark):
+    draw = np.random.default_rng(8)
+    lone = draw.normal(size=(2000, 32))
+    near = lone[:1000] + draw.normal(size=(1000, 32)) * 0.4
+    dense = draw.normal(size=32) + draw.normal(size=(600, 32)) * 0.2
+    vectors = np.concatenate([lone, near, dense])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = {r["vec_id"]: r for r in near_vectors.link_near_vectors(table, window_rows=64).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    links = np.array([found[i]["n_links"] for i in range(len(vectors))])
+    assert near_vectors.plan_passes(len(vectors), 0.9, 64)[1] > 1
+    assert (links <= expected).all()
+    assert links[:3000].sum() >= 0.99 * expected[:3000].sum() > 1000
+    assert links[3000:].sum() >= 0.999 * expected[3000:].sum()
+    assert {found[i]["component_id"] for i in range(3000, 3600)} == {3000}
+
+
+def test_passes_grow_slower_than_the_table():
+    cost = [near_vectors.plan_passes(count, 0.9)[1] for count in (10**6, 10**8)]
+    assert cost[1] < 4 * cost[0]
+
+
 def archive(version, bodies):
     """An ARC file made up for the test."""
     about = f"{version} 0 test\nURL ...\n\n".encode()
