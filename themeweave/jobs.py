@@ -21,10 +21,12 @@ from themeweave.plans import common_comments as _common
 from themeweave.plans import embedding_jobs as _emb
 from themeweave.plans import empty_slices as _empty
 from themeweave.plans import evidence_check as _evidence
+from themeweave.plans import question_evidence as _questions
 from themeweave.plans import requests as _requests
 from themeweave.plans import service_report as _service
 from themeweave.plans import survey_themes as _themes
 from themeweave.plans import theme_profiles as _profiles
+from themeweave.plans import unified_attributes as _unified
 from themeweave.plans import upload_themes as _matches
 from themeweave.plans import vector_store as _vectors
 from themeweave.session import keyed_path, require_checkpoint_dir, scratch_path
@@ -155,6 +157,14 @@ def common_comments(spark, folder):
     return _common.common_comments(_survey_table(spark, folder))
 
 
+def unify_attributes(spark, folder):
+    """The merged spellings; the survey with one spelling for each value is stored beside them."""
+    survey = _survey_table(spark, folder)
+    variants = _unified.spelling_variants(survey).checkpoint()
+    _unified.replace_values(survey, variants).write.parquet(scratch_path(spark, "unified-survey"))
+    return variants
+
+
 def render_rows(spark, folder):
     survey = _survey_table(spark, folder)
     return survey.select("row_id", row_json(_survey.survey_columns(survey)).alias("row_json"))
@@ -342,6 +352,10 @@ def verify_insights(spark, folder):
     )
 
 
+def question_evidence(spark, folder):
+    return _questions.question_evidence(_read(spark, folder, "requests"), _survey_table(spark, folder))
+
+
 def answer_requests(spark, folder):
     outcomes = _requests.answer_requests(
         _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
