@@ -17,6 +17,7 @@ from themeweave.functions.rendering import row_json
 from themeweave.operators import dedupe as _dedupe
 from themeweave.operators import filters as _filters
 from themeweave.operators import replies as _replies
+from themeweave.plans import anonymous_survey as _anonymous
 from themeweave.plans import common_comments as _common
 from themeweave.plans import embedding_jobs as _emb
 from themeweave.plans import empty_slices as _empty
@@ -24,6 +25,7 @@ from themeweave.plans import evidence_check as _evidence
 from themeweave.plans import question_evidence as _questions
 from themeweave.plans import requests as _requests
 from themeweave.plans import service_report as _service
+from themeweave.plans import stale_reports as _stale
 from themeweave.plans import survey_themes as _themes
 from themeweave.plans import theme_profiles as _profiles
 from themeweave.plans import unified_attributes as _unified
@@ -165,6 +167,17 @@ def unify_attributes(spark, folder):
     return variants
 
 
+def anonymize_survey(spark, folder):
+    """The published rows with the level each is shown at; the sheets themselves are stored
+    with their comments but without anything that leads back to a row."""
+    survey = _survey_table(spark, folder)
+    shown = _anonymous.UNITS + _anonymous.TRAITS
+    comments = _survey.comment_columns(survey)
+    published = _anonymous.anonymize_survey(survey.select("row_id", "id", *shown, *comments)).checkpoint()
+    published.select(*shown, *comments).write.parquet(scratch_path(spark, "anonymous-survey"))
+    return published.select("row_id", "level", *shown)
+
+
 def render_rows(spark, folder):
     survey = _survey_table(spark, folder)
     return survey.select("row_id", row_json(_survey.survey_columns(survey)).alias("row_json"))
@@ -363,6 +376,11 @@ def answer_requests(spark, folder):
     return _stored(spark, outcomes, "request_id")
 
 
+def stale_reports(spark, folder):
+    names = ("requests", "model_replies", "uploads", "export_lines", "survey_headers")
+    return _stale.stale_reports(*[_read(spark, folder, name) for name in names])
+
+
 def daily_service_report(spark, folder):
     return _service.daily_service_report(
         _read(spark, folder, "requests"), _survey_table(spark, folder), _read(spark, folder, "model_replies")
