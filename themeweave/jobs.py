@@ -18,6 +18,7 @@ from themeweave.operators import dedupe as _dedupe
 from themeweave.operators import filters as _filters
 from themeweave.operators import replies as _replies
 from themeweave.plans import anonymous_survey as _anonymous
+from themeweave.plans import comment_sentiment as _sentiment
 from themeweave.plans import common_comments as _common
 from themeweave.plans import embedding_jobs as _emb
 from themeweave.plans import empty_slices as _empty
@@ -159,6 +160,10 @@ def common_comments(spark, folder):
     return _common.common_comments(_survey_table(spark, folder))
 
 
+def comment_sentiment(spark, folder):
+    return _sentiment.comment_sentiment(_survey_table(spark, folder))
+
+
 def unify_attributes(spark, folder):
     """The merged spellings; the survey with one spelling for each value is stored beside them."""
     survey = _survey_table(spark, folder)
