@@ -30,6 +30,7 @@ from themeweave.plans import stale_reports as _stale
 from themeweave.plans import survey_themes as _themes
 from themeweave.plans import theme_profiles as _profiles
 from themeweave.plans import unified_attributes as _unified
+from themeweave.plans import theme_trends as _trends
 from themeweave.plans import upload_themes as _matches
 from themeweave.plans import vector_store as _vectors
 from themeweave.session import keyed_path, require_checkpoint_dir, scratch_path
@@ -317,6 +318,10 @@ def match_upload_themes(spark, folder):
     return _matches.match_themes(answers, _survey_table(spark, folder))
 
 
+def theme_trends(spark, folder):
+    return _trends.theme_trends(*[_read(spark, folder, name) for name in ("uploads", "export_lines", "survey_headers")])
+
+
 def themes_per_location(spark, folder):
     return _themes.themes_per_location(_survey_table(spark, folder))
 
