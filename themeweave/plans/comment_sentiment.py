@@ -55,5 +55,6 @@ def comment_sentiment(survey: DataFrame) -> DataFrame:
     phrases = said.select("text").distinct().select("text", F.explode(_phrases(F.col("text"))).alias("phrase"))
     # Rounding hides in which order the weights were added up.
     total = F.round(F.sum("weight") / F.sqrt(F.count(F.lit(1))), 9)
-    scores = phrases.join(phrase_weights(said), "phrase").groupBy("text").agg((1 / (1 + F.exp(-total))).alias("known"))
-    return said.join(scores, "text", "left").select("row_id", "column_name", F.coalesce("known", F.lit(0.5)).alias("score"))
+    # Phrases and texts grow with the survey, so neither side of these joins is broadcast.
+    scores = phrases.join(phrase_weights(said).hint("merge"), "phrase").groupBy("text").agg((1 / (1 + F.exp(-total))).alias("known"))
+    return said.join(scores.hint("merge"), "text", "left").select("row_id", "column_name", F.coalesce("known", F.lit(0.5)).alias("score"))
