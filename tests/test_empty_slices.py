@@ -7,7 +7,7 @@ import pytest
 
 from themeweave.functions.request_body import parse_body
 from themeweave.plans.empty_slices import explain_empty_slices
-from themeweave.plans.requests import check_slices
+from themeweave.plans.requests import answer_requests, check_slices
 from themeweave.sources.survey import SURVEY_COLUMNS
 
 
@@ -84,3 +84,13 @@ def test_no_row_per_clause_hit_is_shuffled(spark, data_dir):
     scanned = plan[: plan.index("responses.parquet")]
     # Nothing but bitmaps leaves the tasks that read the survey.
     assert "bitmap_construct_agg" in scanned[scanned.rindex("Exchange hashpartitioning") :]
+
+
+def never_copied_for_filters(table):
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    return "bitmap_construct_agg" in plan and "bitmap_or_agg" not in plan and "bitmap_and_agg" not in plan
+
+
+def test_bitmaps_are_not_copied_for_each_answered_request(spark, data_dir):
+    tables = [spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{t}.parquet")) for t in ("requests", "responses", "model_replies")]
+    assert never_copied_for_filters(answer_requests(*tables))

@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from themeweave.functions.replies import strip_white
 from themeweave.operators.filters import clause_values, parse_request_filters, request_specs
-from themeweave.operators.value_bitmaps import (
-    broadcast_if_small,
-    clause_bitmaps,
-    count_matches,
-    count_per_clause,
-    count_without_each,
-    named_columns,
-    survey_cells,
-)
+from themeweave.operators.value_bitmaps import ALL, broadcast_if_small, count_rows, named_columns, survey_cells
 from themeweave.plans.survey_themes import MIN_ROWS
 
 
@@ -54,15 +46,14 @@ def explain_empty_slices(requests: DataFrame, survey: DataFrame, min_rows: int =
     """
     specs = request_specs(parse_request_filters(requests)).checkpoint()
     distinct = specs.select("spec_id", "filters").dropDuplicates(["spec_id"])
-    bitmaps = clause_bitmaps(survey, distinct).checkpoint()
-    enough = count_matches(bitmaps).where(F.col("row_count") >= min_rows)
+    counts = count_rows(survey, distinct, each_clause=True).checkpoint()
+    enough = counts.where((F.col("clause_no") == ALL) & (F.col("alone") >= min_rows))
     short = distinct.where(F.size("filters") > 0).join(enough, "spec_id", "left_anti").checkpoint()
 
     clauses = short.select("spec_id", F.size("filters").alias("n_clauses"), F.posexplode("filters").alias("clause_no", "clause"))
     place = ["spec_id", "clause_no"]
     told = (
-        clauses.join(count_per_clause(bitmaps).withColumnRenamed("row_count", "alone"), place, "left")
-        .join(count_without_each(bitmaps).withColumnRenamed("row_count", "without"), place, "left")
+        clauses.join(counts, place, "left")
         .join(_near_values(survey, short), place, "left")
     )
     without = F.when(F.col("n_clauses") == 1, F.lit(survey.count())).otherwise(F.coalesce("without", F.lit(0)))
