@@ -286,3 +286,14 @@ def test_register_survey_fails_on_collisions(spark):
         (1, "comment_well_being_at_work", "string", True),
         (2, "location_id", "string", False),
     ]
+
+
+def test_csv_files_are_bounded_and_each_has_a_header(spark):
+    survey = spark.range(7, numPartitions=2).selectExpr("id as row_id", "concat('line\n', id) as id")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "out")
+    write_survey_csv(survey, path, file_rows=2)
+    texts = [open(os.path.join(path, name), newline="").read() for name in os.listdir(path) if name.endswith(".txt")]
+    assert sorted(text.count('"line') for text in texts) == [1, 2, 2, 2]
+    assert all(text.startswith("row_id,id\n") and text.count("row_id") == 1 for text in texts)
+    back = read_survey_csv(spark, path, survey_schema(["id"]))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, survey.collect()))
