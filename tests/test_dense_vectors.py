@@ -16,3 +16,10 @@ def test_sparse_pairs_become_dense_in_batches(spark):
     dense = spark.createDataFrame(SPARSE, SCHEMA).select("n", densify(F.col("idx"), F.col("val"), 4).alias("v"))
     assert {r.n: r.v for r in dense.collect()} == {0: [0.0, 0.5, 0.0, -2.0], 1: [0.0] * 4, 2: [1.0, 0.0, 0.0, 0.0]}
     assert in_batches(dense)
+
+
+def test_scaled_vectors_are_computed_in_batches(spark):
+    mu, inv = (F.array(*map(F.lit, numbers)) for numbers in ([1.0, 0.5, 7.0, 0.0], [2.0, 1.0, 0.0, 0.5]))
+    scaled = spark.createDataFrame(SPARSE, SCHEMA).select("n", scaled_dense(F.col("idx"), F.col("val"), mu, inv, 4).alias("v"))
+    assert {r.n: r.v for r in scaled.collect()} == {0: [-2.0, 0.0, 0.0, -1.0], 1: [-2.0, -0.5, 0.0, 0.0], 2: [0.0, -0.5, 0.0, 0.0]}
+    assert in_batches(scaled)
