@@ -1,7 +1,8 @@
-"""Dense vectors from sparse pairs."""
+"""Dense vectors from sparse pairs, and the points that equal vectors make."""
 
 from pyspark.sql import functions as F
 
+from themeweave.operators.dbscan import collapse_copies
 from themeweave.operators.vectors import densify, scaled_dense
 
 SPARSE = [(0, [1, 3], [0.5, -2.0]), (1, [], []), (2, [0], [1.0])]
@@ -23,3 +24,11 @@ def test_scaled_vectors_are_computed_in_batches(spark):
     scaled = spark.createDataFrame(SPARSE, SCHEMA).select("n", scaled_dense(F.col("idx"), F.col("val"), mu, inv, 4).alias("v"))
     assert {r.n: r.v for r in scaled.collect()} == {0: [-2.0, 0.0, 0.0, -1.0], 1: [-2.0, -0.5, 0.0, 0.0], 2: [0.0, -0.5, 0.0, 0.0]}
     assert in_batches(scaled)
+
+
+def test_points_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("", n, [n % 3], [1.0]) for n in range(9)], "grp string, row_id bigint, idx array<int>, val array<double>")
+    _, members = collapse_copies(rows, "row_id")
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {r.row_id: r.pid for r in members.collect()} == {n: n % 3 for n in range(9)}
