@@ -3,7 +3,7 @@
 import numpy as np
 
 from themeweave import jobs
-from themeweave.plans.comment_sentiment import NEGATIVE, POSITIVE, comment_sentiment
+from themeweave.plans.comment_sentiment import NEGATIVE, POSITIVE, comment_sentiment, phrases_by_stretch
 
 SCHEMA = f"row_id bigint, {POSITIVE} string, {NEGATIVE} string, comment_other string"
 
@@ -37,3 +37,12 @@ def test_held_out_reasons_are_told_apart(spark, data_dir):
     stay, leave = (np.array([s for (row, name), s in found.items() if name == column and row % 5 == 0]) for column in (POSITIVE, NEGATIVE))
     better = (stay[:, None] > leave).mean() + (stay[:, None] == leave).mean() / 2
     assert min(len(stay), len(leave)) >= 500 and better >= 0.8, better
+
+
+def test_a_stretch_lists_each_phrase_once(spark):
+    # Made-up answers, one of them long: no phrase carries the text it stands in.
+    long = " ".join(f"w{i}" for i in range(5000))
+    said = spark.createDataFrame([(0, "low pay", 0, 1)] * 50 + [(0, long, 1, 0), (1, "low", 1, 0)], "stretch long, text string, good int, bad int")
+    found = phrases_by_stretch(said.coalesce(1)).collect()
+    assert len(found) == 3 + 9999 + 1
+    assert sorted(tuple(r) for r in found if r["phrase"] == "low") == [(0, "low", 0, 50), (1, "low", 1, 0)]
