@@ -30,7 +30,8 @@ def uploads_in_force(requests: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def _slices(records: DataFrame, specs: DataFrame) -> DataFrame:
-    """``spec_id, upload_id, rows, content`` of every slice that holds a record.
+    """``spec_id, upload_id, rows, content`` of every slice that holds a record. ``specs``:
+    ``spec_id, filters, upload_id``, with each upload that the spec is asked about.
 
     ``content`` adds up two 60-bit parts of each record's SHA-256 digest, so it is the same for
     the same records in any order and tells repeated ones from single ones.
@@ -41,7 +42,7 @@ def _slices(records: DataFrame, specs: DataFrame) -> DataFrame:
     keyed = records.withColumn("record", F.monotonically_increasing_id()).checkpoint()
     contents = keyed.select("record", "upload_id", parts[0].alias("low"), parts[1].alias("high"))
     return (
-        slice_specs(keyed.drop("row_id"), specs, "record")
+        slice_specs(keyed.drop("row_id"), specs, "record", within="upload_id")
         .join(contents, "record")
         .groupBy("spec_id", "upload_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.struct(F.sum("low").alias("low"), F.sum("high").alias("high")).alias("content"))
@@ -63,9 +64,12 @@ def stale_reports(requests: DataFrame, replies: DataFrame, uploads: DataFrame, l
     # One row at most.
     asked = specs.join(used, "request_id").join(F.broadcast(newest), how="left").checkpoint()
 
-    needed = asked.select(F.explode(F.array("used_upload_id", "newest_upload_id")).alias("upload_id")).distinct()
+    either = F.explode(F.array("used_upload_id", "newest_upload_id")).alias("upload_id")
+    wanted = asked.select("spec_id", "filters", either).where(F.col("upload_id").isNotNull())
+    wanted = wanted.dropDuplicates(["spec_id", "upload_id"]).checkpoint()
+    needed = wanted.select("upload_id").distinct()
     records = parse_uploads(uploads.join(needed, "upload_id", "left_semi"), lines, headers)
-    slices = _slices(records, asked.select("spec_id", "filters")).checkpoint()
+    slices = _slices(records, wanted).checkpoint()
 
     def slice_of(upload, name):
         return slices.select("spec_id", F.col("upload_id").alias(upload), F.col("rows").alias(f"rows_{name}"), F.col("content").alias(name))
