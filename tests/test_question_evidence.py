@@ -5,8 +5,11 @@ import math
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from themeweave import jobs
 from themeweave.functions.comments import MISSING_TOKENS
+from themeweave.plans import question_evidence as ranking
 from themeweave.plans.question_evidence import question_evidence
 from themeweave.sources.survey import SURVEY_COLUMNS, survey_schema
 
@@ -83,3 +86,17 @@ def test_all_requests(spark, data_dir):
     slices = {k: rows for k, rows in slices.items() if len(rows) >= 3}
     asked = {r["request_id"]: r["question"] for r in jobs.parse_request_filters(spark, folder).collect() if r["question"] is not None}
     compare(jobs.question_evidence(spark, folder).collect(), expected(asked, survey.collect(), slices))
+
+
+def test_sheets_in_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MOST_SHEETS", 7)
+    # Made-up answers; filters may name a comment too.
+    survey = spark.createDataFrame([[i] + [None] * 34 for i in range(60)], survey_schema()).withColumns({
+        "market": F.when(F.col("row_id") % 3 > 0, "A"), "id": F.col("row_id").cast("string"),
+        "comment_burnout_reason": F.when(F.col("row_id") % 2 > 0, "low pay").otherwise("pay"),
+    })
+    asked = {"all": [], "paid": [{"market": "A", "comment_burnout_reason": "pay"}]}
+    bodies = [(k, json.dumps({"query": "low pay", "filters": f})) for k, f in asked.items()]
+    slices = {"all": set(range(60)), "paid": {i for i in range(60) if i % 3 and i % 2 == 0}}
+    requests = spark.createDataFrame(bodies, "request_id string, body string")
+    compare(question_evidence(requests, survey).collect(), expected(dict.fromkeys(asked, "low pay"), survey.collect(), slices))
