@@ -242,3 +242,11 @@ def test_strips_find_every_pair_once(spark, monkeypatch):
     z /= np.linalg.norm(z, axis=1, keepdims=True)
     near = np.argwhere(np.triu(z @ z.T >= 0.7, 1))
     assert sorted(found) == [tuple(p) for p in near.tolist()]
+
+
+def test_more_copies_go_to_more_tasks(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(100, 4)).tolist()
+    points = _rows(spark, vectors).select("grp", F.col("key").alias("pid"), F.lit(1).alias("w"), "idx", "val").checkpoint()
+    monkeypatch.setattr(neighbors, "TASK_POINTS", 10)
+    facts = neighbors.neighbor_facts(points, scaling_stats(points, 4), 0.5, 4, {"deg"}, 10)
+    assert facts.rdd.getNumPartitions() >= 100  # 100 points in 10 tiles each
