@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from themeweave import jobs
-from themeweave.plans.vector_store import read_store, refresh_vector_store
+from themeweave.plans.vector_store import document_uses, read_store, refresh_vector_store
 
 from .test_upload_themes import vector_of
 
@@ -72,3 +72,8 @@ def test_uses_add_up_to_all_rows(spark, data_dir):
     assert sum(r["uses"] for r in rows) == sum(survey.values()) + jobs.parse_all_uploads(spark, folder).count()
     assert {r["document"] for r in rows if r["first_upload"] is None} == set(survey)
     assert sorted(rows) == sorted(jobs.refresh_vector_store(spark, folder).select("document", "first_upload", "uses").collect())
+
+
+def test_texts_are_shuffled_once_to_be_counted(spark):
+    plan = document_uses(*tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(document") == 1

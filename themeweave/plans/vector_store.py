@@ -36,14 +36,13 @@ def document_uses(survey: DataFrame, records: DataFrame, uploads: DataFrame) ->
     if ``survey`` holds it; ``uses`` counts answer sheets and records.
     """
     order = completed_uploads(uploads).groupBy("upload_id").agg(F.min("completed_at").alias("completed_at"))
-    known = survey.select(document(comment_columns(survey)).alias("document"), F.lit(None).cast("string").alias("upload_id"))
-    sent = records.select(document(comment_columns(records)).alias("document"), "upload_id")
-    counted = known.unionByName(sent).groupBy("document", "upload_id").agg(F.count(F.lit(1)).alias("uses"))
-    first = F.min(F.when(F.col("upload_id").isNotNull(), F.struct("completed_at", "upload_id")))
+    known = survey.select(document(comment_columns(survey)).alias("document"), F.lit(None).alias("first"))
+    sent = records.select(document(comment_columns(records)).alias("document"), "upload_id").join(order, "upload_id", "left")
+    uses = sent.select("document", F.struct("completed_at", "upload_id").alias("first")).unionByName(known)
+    # Texts are long, so they are shuffled once, for everything that is asked about them.
     return (
-        counted.join(order, "upload_id", "left")
-        .groupBy("document")
-        .agg(first.alias("first"), F.bool_or(F.col("upload_id").isNull()).alias("surveyed"), F.sum("uses").alias("uses"))
+        uses.groupBy("document")
+        .agg(F.min("first").alias("first"), F.bool_or(F.col("first").isNull()).alias("surveyed"), F.count(F.lit(1)).alias("uses"))
         .select("document", F.when(~F.col("surveyed"), F.col("first.upload_id")).alias("first_upload"), "uses")
     )
 
