@@ -60,6 +60,16 @@ def documents(table):
 
 @pytest.mark.parametrize("blocks", [(4096, 8192), (7, 11)])
 def test_matches_equal_all_pairs(spark, monkeypatch, blocks):
+    compare_with_all_pairs(spark, monkeypatch, blocks)
+
+
+def test_a_task_takes_a_large_block_in_strips(spark, monkeypatch):
+    assert nearest.point_blocks(5_000_000) == 64
+    monkeypatch.setattr(nearest, "FEW_BLOCKS", 2)
+    compare_with_all_pairs(spark, monkeypatch, (4096, 11))
+
+
+def compare_with_all_pairs(spark, monkeypatch, blocks):
     monkeypatch.setattr(nearest, "QUERY_BLOCK", blocks[0])
     monkeypatch.setattr(nearest, "POINT_BLOCK", blocks[1])
     # Made-up answers: a few topics in changing words, copies, blanks and unheard-of opinions.
